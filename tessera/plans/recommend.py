@@ -23,8 +23,7 @@ def factors(spark: SparkSession, data_dir: str, reg: float = 0.01, seed: int = S
     """Factor table fitted on current ratings, materialized once per application."""
 
     def build():
-        model = fz.fit_als(current_ratings(spark, data_dir), rank, iterations, reg, seed)
-        return fz.factor_table(model)
+        return fz.fit_factor_table(current_ratings(spark, data_dir), rank, iterations, reg, seed)
 
     return reuse(spark, ("factors", data_dir, reg, seed, rank, iterations), build)
 
@@ -222,8 +221,7 @@ def rating_user_holdout_files(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def _fit_and_score(base: DataFrame, test: DataFrame, reg: float, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    model = fz.fit_als(base, fz.RANK, 10, reg, seed)
-    f = fz.factor_table(model)
+    f = fz.fit_factor_table(base, fz.RANK, 10, reg, seed)
     return fz.predict_pairs(f, base), fz.predict_pairs(f, test)
 
 
