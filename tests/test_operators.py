@@ -111,6 +111,18 @@ def test_assignment_and_wcss(spark):
     assert sum(r["dist"] for r in out) == pytest.approx(2.0)
 
 
+def test_assignment_paths_agree(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    pts = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=3)]) for i in range(50)], "id long, features array<double>")
+    cs = [list(rng.normal(size=3)) for _ in range(4)]
+    expr = {r["id"]: (r["cluster"], r["dist"]) for r in clustering.assign(pts, cs).collect()}
+    monkeypatch.setattr(clustering, "MAX_UNROLLED_TERMS", 1)
+    batch = {r["id"]: (r["cluster"], r["dist"]) for r in clustering.assign(pts, cs).collect()}
+    assert expr.keys() == batch.keys()
+    for k in expr:
+        assert expr[k][0] == batch[k][0] and expr[k][1] == pytest.approx(batch[k][1])
+
+
 def test_assignment_ties_to_lower_index(spark):
     df = spark.createDataFrame([([5.0],)], "features array<double>")
     assert clustering.assign(df, [[10.0], [0.0]]).collect()[0]["cluster"] == 0
