@@ -38,7 +38,9 @@ def test_curve_areas_null_without_both_labels(spark):
     assert r["roc_area"] is None and r["pr_area"] is None
 
 
-def test_curve_areas_match_brute_force_by_group(spark):
+@pytest.mark.parametrize("small", [100_000, 0])
+def test_curve_areas_match_brute_force_by_group(spark, monkeypatch, small):
+    monkeypatch.setattr(metrics, "SMALL_CURVE_POINTS", small)
     rng = np.random.default_rng(3)
     rows = [(int(g), float(np.round(rng.random(), 2)), float(rng.random() < 0.4)) for g in rng.integers(0, 3, 400)]
     got = {r["g"]: r for r in metrics.curve_areas(spark.createDataFrame(rows, "g int, score double, label double"), by=["g"]).collect()}
