@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each file is named for the job whose result it states, and reads the input
 tables as views under their own names.  Tests run them with DuckDB and compare
@@ -12,7 +12,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to SQL text, for every ``.sql`` file in this folder."""
     out = {}
     for name in sorted(os.listdir(_HERE)):

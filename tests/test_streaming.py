@@ -6,11 +6,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from compare import assert_same_rows, duck_rows
 
-from tessera.plans.sql import reference_sql
+from tessera.plans.sql import expected_sql
 from tessera.streaming import catalog as catalog_stream
 from tessera.streaming import ratings as rating_stream
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def _split(table, folder, parts, start=0):
