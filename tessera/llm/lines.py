@@ -20,12 +20,27 @@ MIN_WORDS = 8
 #: Hashed bins in which word frequencies are counted; a power of 2.
 BINS = 1 << 18
 _GROUP = 512
-_BLANKS = r"[ \t\x0B\f\r\n]+"
+#: Rows of a table of line numbers that are sent to all tasks; a longer one is joined by a shuffle.
+BROADCAST_ROWS = 500_000
 _LOW = (1 << 57) - 1
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), _BLANKS), "")
+def _plain(text: Column) -> Column:
+    """Lower-cased text with blanks alone between words."""
+    text = F.lower(text)
+    for blank in "\t\x0b\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
+
+
+def _words(line: Column) -> Column:
+    """Distinct words of a plain line."""
+    return F.array_distinct(F.array_remove(F.split(line, " "), ""))
+
+
+def _sent(table: DataFrame) -> DataFrame:
+    """A materialized table, marked for broadcast if it is small."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def _rarity(docs: DataFrame) -> Column:
@@ -33,7 +48,7 @@ def _rarity(docs: DataFrame) -> Column:
 
     The order of words only has to be the same everywhere, so words that share a bin may share a class.
     """
-    words = docs.select(F.explode(F.split(F.lower("text"), _BLANKS)).alias("word"))
+    words = docs.select(F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")).filter("word <> ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BINS - 1)).alias("bin")).agg(F.count("*").alias("n"))
     classes = docs.sparkSession.range(BINS).withColumnRenamed("id", "bin").join(counts, "bin", "left")
     value = F.struct("bin", F.char(F.least(F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(62)) + 1).alias("class"))
@@ -55,16 +70,13 @@ def _lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     classes = _rarity(docs)
 
     def ranked_hash(word: Column) -> Column:
+        word = F.xxhash64(word)
         rarity = F.ascii(F.substring(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
         return F.shiftleft(rarity.cast("long"), 57).bitwiseOR(word.bitwiseAND(F.lit(_LOW)))
 
-    split = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "content")).filter(F.length("content") >= 2 * min_words - 1)
-    hashed = split.select("doc", "line", F.array_distinct(F.transform(_words(F.col("content")), lambda w: F.xxhash64(w))).alias("words"))
-    ranked = hashed.filter(F.size("words") >= min_words).select(
-        "doc",
-        "line",
-        F.sort_array(F.transform("words", ranked_hash)).alias("words"),
-    )
+    split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter(F.length("content") >= 2 * min_words - 1)
+    words = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("content", " "), ""), ranked_hash)))
+    ranked = split.select("doc", "line", words.alias("words")).filter(F.size("words") >= min_words)
     n = F.size("words")
     length = n - F.ceil(n * percent / 100).cast("int") + 1
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc.bitwiseXOR(_bit(w)))
@@ -85,12 +97,9 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Places ``x`` of the pairs (x, y) whose lines are similar, compared word by word."""
     pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
-    texts = docs.join(wanted.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.line").alias("lines")), "doc")
-    words = materialize(
-        texts.select("doc", F.split("text", "\n").alias("all"), F.explode("lines").alias("line")).select(
-            F.struct("doc", "line").alias("at"), F.array_distinct(_words(F.col("all")[F.col("line")])).alias("words")
-        )
-    )
+    wanted = materialize(wanted.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.line").alias("lines")))
+    texts = docs.join(_sent(wanted), "doc").select("doc", F.split(_plain(F.col("text")), "\n").alias("all"), "lines")
+    words = materialize(texts.select("doc", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("all", i).alias("content")))).alias("l")).select(F.struct("doc", "l.line").alias("at"), _words(F.col("l.content")).alias("words")))
     both = pairs.join(words.select(F.col("at").alias("x"), F.col("words").alias("a")), "x").join(words.select(F.col("at").alias("y"), F.col("words").alias("b")), "y")
     common = F.size(F.array_intersect("a", "b"))
     return both.filter(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("x").distinct()
@@ -104,19 +113,18 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
     lines = materialize(_lines(docs, percent, min_words))
-    firsts = lines.groupBy("signature").agg(F.min("at").alias("first"), F.count("*").alias("places"))
-    places = lines.join(firsts, "signature")
-    posted = places.filter("at = first").dropDuplicates(["signature"]).select("at", "n", "bits", F.posexplode("prefix").alias("place", "word"))
+    firsts = materialize(lines.groupBy("signature").agg(F.min(F.struct("at", "n", "bits", "prefix")).alias("first"), F.count("*").alias("places")))
+    posted = firsts.select("first.at", "first.n", "first.bits", F.posexplode("first.prefix").alias("place", "word"))
     # The earliest line with a word settles most copies in large groups, so that few lines are compared with whole groups.
     hubs = posted.groupBy("word").agg(F.min(F.struct("at", "n", "bits", "place")).alias("y"), F.count("*").alias("size")).filter("size > 1")
     near = posted.alias("x").join(hubs, "word").select(F.struct("at", "n", "bits", "place").alias("x"), "y").filter(_may_match("x", "y", percent)).select("x.at", F.col("y.at").alias("y")).withColumnRenamed("at", "x").distinct()
-    settled = _verified(near, docs, percent)
-    settled = materialize(settled)
+    settled = materialize(_verified(near, docs, percent))
     open_ = posted.join(settled.withColumnRenamed("x", "at"), "at", "left_anti")
     rest = open_.alias("x").join(posted.alias("y"), (F.col("x.word") == F.col("y.word")) & _may_match("x", "y", percent)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct()
-    similar = settled.union(_verified(rest, docs, percent)).withColumnRenamed("x", "first").withColumn("similar", F.lit(True))
-    gone = places.filter("places > 1").filter("at <> first").select("at").union(places.join(similar, "first", "left_semi").select("at"))
-    return gone.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_set("at.line").alias("lines"))
+    similar = settled.union(_verified(rest, docs, percent)).select(F.col("x").alias("at"), F.lit(True).alias("similar"))
+    known = firsts.select("signature", "places", F.col("first.at").alias("at")).join(similar, "at", "left").filter("places > 1 or similar")
+    again = lines.select("signature", F.col("at").alias("place")).join(known, "signature").filter("similar or place <> at")
+    return again.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_set("place.line").alias("lines"))
 
 
 def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "_removed", **options) -> DataFrame:
@@ -124,7 +132,7 @@ def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
 
     All rows stay, even if no line is left.  Other lines keep their order and content.
     """
-    found = repeated_lines(docs, id_col=id_col, text_col=text_col, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))
+    found = _sent(materialize(repeated_lines(docs, id_col=id_col, text_col=text_col, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))))
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
     joined = docs.join(found, docs[id_col] == found["_doc"], "left")
     changed = joined.withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(kept))
