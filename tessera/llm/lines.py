@@ -44,17 +44,17 @@ def _sent(table: DataFrame) -> DataFrame:
 
 
 def _rarity(docs: DataFrame) -> Column:
-    """One byte for every bin of word hashes: the frequency class (a logarithm) of its words over all texts.
+    """Array literal with the frequency class (a logarithm) of the words in each bin of hashes, over all texts.
 
     The order of words only has to be the same everywhere, so words that share a bin may share a class.
     """
     words = docs.select(F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")).filter("word <> ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BINS - 1)).alias("bin")).agg(F.count("*").alias("n"))
     classes = docs.sparkSession.range(BINS).withColumnRenamed("id", "bin").join(counts, "bin", "left")
-    value = F.struct("bin", F.char(F.least(F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(62)) + 1).alias("class"))
-    runs = classes.groupBy(F.floor(F.col("bin") / _GROUP).alias("run")).agg(F.array_join(F.transform(F.array_sort(F.collect_list(value)), lambda v: v["class"]), "").alias("classes"))
-    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("run", "classes"))), lambda r: r["classes"]), "")
-    return F.lit(bytearray(runs.agg(whole.cast("binary")).first()[0]))
+    value = F.struct("bin", F.least(F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(62)).cast("string").alias("class"))
+    runs = classes.groupBy(F.floor(F.col("bin") / _GROUP).alias("run")).agg(F.array_join(F.transform(F.array_sort(F.collect_list(value)), lambda v: v["class"]), ",").alias("classes"))
+    whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("run", "classes"))), lambda r: r["classes"]), ",")
+    return F.split(F.lit(runs.agg(whole).first()[0]), ",").cast("array<int>")
 
 
 def _bit(word: Column) -> Column:
@@ -69,18 +69,18 @@ def _lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     """
     classes = _rarity(docs)
 
-    def ranked_hash(word: Column) -> Column:
-        word = F.xxhash64(word)
-        rarity = F.ascii(F.substring(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int") + 1, F.lit(1)).cast("string"))
+    def ranked(word: Column) -> Column:
+        rarity = F.get(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int"))
         return F.shiftleft(rarity.cast("long"), 57).bitwiseOR(word.bitwiseAND(F.lit(_LOW)))
 
     split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter(F.length("content") >= 2 * min_words - 1)
-    words = F.sort_array(F.array_distinct(F.transform(F.array_remove(F.split("content", " "), ""), ranked_hash)))
-    ranked = split.select("doc", "line", words.alias("words")).filter(F.size("words") >= min_words)
+    hashes = F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word))
+    words = F.sort_array(F.transform(F.array_distinct(hashes), ranked))
+    sets = split.select("doc", "line", words.alias("words")).filter(F.size("words") >= min_words)
     n = F.size("words")
     length = n - F.ceil(n * percent / 100).cast("int") + 1
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc.bitwiseXOR(_bit(w)))
-    return ranked.select(F.struct("doc", "line").alias("at"), n.alias("n"), F.xxhash64("words").alias("signature"), bits.alias("bits"), F.slice("words", F.lit(1), length).alias("prefix"))
+    return sets.select(F.struct("doc", "line").alias("at"), n.alias("n"), F.xxhash64("words").alias("signature"), bits.alias("bits"), F.slice("words", F.lit(1), length).alias("prefix"))
 
 
 def _may_match(x: str, y: str, percent: int) -> Column:

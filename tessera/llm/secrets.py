@@ -91,9 +91,12 @@ def scan_secrets(found: DataFrame, labelled: DataFrame) -> DataFrame:
 
     The value itself is not returned, only its length and SHA-256.  ``score`` is the
     share of trees that call it a secret, and ``is_secret`` is true from a half on.
-    Without labelled findings of both kinds the forest can't be trained, which Spark ML reports as an error; no candidates give no rows.
+    Without labelled findings of both kinds there is nothing to learn, and every candidate counts as a secret with score 1.
     """
     dictionary = common_words(found)
-    scored = train(labelled, dictionary).transform(with_features(found, dictionary))
-    score = vector_to_array("probability")[1]
+    if labelled.select("label").distinct().count() == 2:
+        scored = train(labelled, dictionary).transform(with_features(found, dictionary))
+        score = vector_to_array("probability")[1]
+    else:
+        scored, score = found, F.lit(1.0)
     return scored.select("id", "word", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), score.alias("score"), (score >= 0.5).alias("is_secret"))

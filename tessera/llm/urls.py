@@ -105,14 +105,19 @@ def with_features(urls: DataFrame, url: Column, suffixes: dict[str, float], usua
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Fitted trees, and the smoothed share of blocked URLs of frequent suffixes."""
+    """Fitted trees, and the smoothed share of blocked URLs of frequent suffixes.
 
-    trees: PipelineModel
+    Without labelled URLs of both kinds there are no trees, and all URLs get the verdict of the known kind (else ``allow``).
+    """
+
+    trees: PipelineModel | None
     suffixes: dict[str, float]
     usual: float
 
     def score(self, urls: DataFrame, url_col: str) -> DataFrame:
         """``urls`` with a column ``prediction``, 1.0 for URLs to block."""
+        if self.trees is None:
+            return urls.withColumn("prediction", F.lit(float(self.usual == 1)))
         return self.trees.transform(with_features(urls, F.col(url_col), self.suffixes, self.usual)).drop(*_FEATURES, "features", "rawPrediction", "probability")
 
 
@@ -120,6 +125,8 @@ def train(labelled: DataFrame) -> UrlModel:
     """Fit on rows (url, label), label 1.0 for URLs to block."""
     rows = materialize(labelled.select("url", F.col("label").cast("double").alias("label")).dropna().orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS).coalesce(2))
     usual = rows.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
+    if not 0 < usual < 1:
+        return UrlModel(None, {}, usual)
     shares = rows.groupBy(suffix_of(host_of(F.col("url"))).alias("suffix")).agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).orderBy(F.desc("n"), "suffix").limit(50).collect()
     suffixes = {r.suffix: (r.blocked + SMOOTHING * usual) / (r.n + SMOOTHING) for r in shares}
     trees = GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, seed=SEED, featuresCol="features", labelCol="label")
