@@ -10,10 +10,10 @@ the words of the two lines are compared.  Everything runs in DataFrame functions
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import materialize, table_path
+from tessera.session import job_dir, materialize, table_path
 
 PERCENT = 90
 MIN_WORDS = 8
@@ -43,6 +43,13 @@ def _sent(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _stored(table: DataFrame) -> DataFrame:
+    """A large table as compressed files in the shared folder."""
+    path = job_dir(table.sparkSession, "lines")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _rarity(docs: DataFrame) -> Column:
     """Array literal with the frequency class (a logarithm) of the words in each bin of hashes, over all texts.
 
@@ -112,17 +119,23 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     are left out, and rows that repeat an id count as one document.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
-    lines = materialize(_lines(docs, percent, min_words))
-    firsts = materialize(lines.groupBy("signature").agg(F.min(F.struct("at", "n", "bits", "prefix")).alias("first"), F.count("*").alias("places")))
+    lines = _stored(_lines(docs, percent, min_words))
+    firsts = lines.groupBy("signature").agg(F.min(F.struct("at", "n", "bits", "prefix")).alias("first"))
     posted = firsts.select("first.at", "first.n", "first.bits", F.posexplode("first.prefix").alias("place", "word"))
     # The earliest line with a word settles most copies in large groups, so that few lines are compared with whole groups.
-    hubs = posted.groupBy("word").agg(F.min(F.struct("at", "n", "bits", "place")).alias("y"), F.count("*").alias("size")).filter("size > 1")
-    near = posted.alias("x").join(hubs, "word").select(F.struct("at", "n", "bits", "place").alias("x"), "y").filter(_may_match("x", "y", percent)).select("x.at", F.col("y.at").alias("y")).withColumnRenamed("at", "x").distinct()
+    group = Window.partitionBy("word")
+    grouped = posted.select("word", F.struct("at", "n", "bits", "place").alias("x"))
+    grouped = grouped.withColumns({"y": F.min("x").over(group), "size": F.count("*").over(group)}).filter("size > 1")
+    # A group of two needs no other comparison.
+    grouped = _stored(grouped.withColumn("near", _may_match("x", "y", percent)).filter("near or size > 2"))
+    near = grouped.filter("near").select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct()
     settled = materialize(_verified(near, docs, percent))
-    open_ = posted.join(settled.withColumnRenamed("x", "at"), "at", "left_anti")
-    rest = open_.alias("x").join(posted.alias("y"), (F.col("x.word") == F.col("y.word")) & _may_match("x", "y", percent)).select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct()
+    large = grouped.filter("size > 2").select("word", "x")
+    open_ = large.join(_sent(settled.select(F.col("x").alias("done"))), F.col("x.at") == F.col("done"), "left_anti")
+    pairs = open_.join(large.withColumnRenamed("x", "y"), "word").filter(_may_match("x", "y", percent))
+    rest = pairs.select(F.col("x.at").alias("x"), F.col("y.at").alias("y")).distinct()
     similar = settled.union(_verified(rest, docs, percent)).select(F.col("x").alias("at"), F.lit(True).alias("similar"))
-    known = firsts.select("signature", "places", F.col("first.at").alias("at")).join(similar, "at", "left").filter("places > 1 or similar")
+    known = lines.groupBy("signature").agg(F.min("at").alias("at"), F.count("*").alias("places")).join(similar, "at", "left").filter("places > 1 or similar")
     again = lines.select("signature", F.col("at").alias("place")).join(known, "signature").filter("similar or place <> at")
     return again.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_set("place.line").alias("lines"))
 
