@@ -1,12 +1,10 @@
 """PCA and SVD of a tall matrix held as rows of ``array<double>``.
 
-Exact path: one distributed pass builds the centred Gram matrix A^T A.  Each
-partition computes its block's Gram with BLAS; the d x d partial sums are
-emitted as d rows keyed by row index and summed by a grouped aggregate, so the
-reduction is spread over the cluster and only the final d x d matrix (size
-fixed by the width, checked against ``MAX_GRAM_WIDTH``) reaches the driver.
-Its eigen-decomposition gives the principal components (right singular vectors)
-and the singular values; U = A V / s is a distributed projection.
+Exact path: each partition reduces its centred rows to the R factor of a QR
+decomposition, factors are merged in rounds, and the last one (at most d x d)
+reaches the driver.  Its singular value decomposition gives the principal
+components (right singular vectors) and the singular values; U = A V / s is a
+distributed projection.
 
 Approximate path: block subspace iteration with Rayleigh-Ritz.  Each
 iteration is one pass computing A^T (A Q) for a d x l block Q; the d x d matrix
@@ -26,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import ship_package
 
-MAX_GRAM_WIDTH = 8192
+#: Partitions whose factors one task merges.
+MERGED = 8
 RANK_TOLERANCE = 1e-9
 
 
@@ -69,27 +68,44 @@ def _emit_rows(mat: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def centred_gram(df: DataFrame, mean: np.ndarray, features: str = "features") -> np.ndarray:
-    """A^T A for the rows of ``df`` minus ``mean``."""
+def _factor(features: str, mean: np.ndarray):
+    """Map function: the R factor of a partition's rows minus ``mean``, as rows."""
     d = len(mean)
-    if d > MAX_GRAM_WIDTH:
-        raise ValueError(f"width {d} exceeds {MAX_GRAM_WIDTH}; use the randomized decomposition")
-    mu = mean.copy()
 
-    def partial(batches):
-        g = np.zeros((d, d))
-        seen = False
+    def run(batches):
+        held, rows = [], 0
+
+        def reduced() -> np.ndarray:
+            return np.linalg.qr(np.concatenate(held), mode="r")
+
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b, features, d) - mu
-            g += x.T @ x
-            seen = True
-        if seen:
-            yield _emit_rows(g)
+            if b.num_rows:
+                held.append(_matrix(b, features, d) - mean)
+                rows += b.num_rows
+            if rows > 2 * d:
+                held = [reduced()]
+                rows = len(held[0])
+        if rows:
+            yield _emit_rows(reduced())
 
-    gram = _summed_rows(df.select(features), partial, d)
-    return gram if gram.shape[0] == d else np.zeros((d, d))
+    return run
+
+
+def triangular_factor(df: DataFrame, mean: np.ndarray, features: str = "features") -> np.ndarray:
+    """R of a QR decomposition of the centred rows, merged ``MERGED`` partitions at a time.
+
+    R has the singular values and right vectors of the whole matrix, and at most
+    as many rows as columns.  Unlike a Gram matrix it does not square the condition
+    number, so small singular values keep their precision.
+    """
+    ship_package(df.sparkSession)
+    parts = df.select(features).rdd.getNumPartitions()
+    out = df.select(features).mapInArrow(_factor(features, mean), "i int, v array<double>")
+    while parts > 1:
+        parts = -(-parts // MERGED)
+        out = out.repartition(parts).select("v").mapInArrow(_factor("v", np.zeros(len(mean))), "i int, v array<double>")
+    rows = out.select("v").collect()
+    return np.array([r["v"] for r in rows]).reshape(len(rows), len(mean))
 
 
 def _orient(vectors: np.ndarray) -> np.ndarray:
@@ -125,14 +141,11 @@ def exact_decomposition(df: DataFrame, k: int = 10, features: str = "features")
     n, mean = mean_vector(df, features)
     if n == 0:
         return Decomposition(0, mean, np.zeros(0), np.zeros((0, 0)))
-    gram = centred_gram(df, mean, features)
-    vals, vecs = np.linalg.eigh((gram + gram.T) / 2.0)
-    order = np.argsort(vals)[::-1]
-    vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order]
-    top = vals[0] if len(vals) else 0.0
-    r = int(np.sum(vals > RANK_TOLERANCE * top)) if top > 0 else 0
-    kk = min(k, r)
-    return Decomposition(n, mean, np.sqrt(vals[: min(n, len(vals))]), _orient(vecs[:, :kk]))
+    _, found, vt = np.linalg.svd(triangular_factor(df, mean, features), full_matrices=False)
+    values = np.zeros(min(n, len(mean)))
+    values[: len(found)] = found[: len(values)]
+    rank = int(np.sum(values**2 > RANK_TOLERANCE * values[0] ** 2))
+    return Decomposition(n, mean, values, _orient(vt[: min(k, rank)].T))
 
 
 def randomized_decomposition(

@@ -1,175 +1,20 @@
 """Explicit-feedback matrix factorization by alternating least squares.
 
-Each half-step solves, for every user (or film), the regularized normal
-equation (sum v v^T + lambda n I) x = sum r v, with lambda scaled by that
-key's rating count n (ALS-WR).  The sums are built skew-safely:
-
-1. ratings are joined with the fixed side's factors (broadcast when the
-   factor table is provably small, otherwise a shuffle join that adaptive
-   execution splits when one key is hot);
-2. rows are shuffled by (key, salt): a key with at most HEAVY_KEY_ROWS
-   ratings keeps one salt, and its normal equation is formed and solved
-   where its rows land (vectorized outer products summed per run of sorted
-   rows, then a batched solve);
-3. a heavier key -- a film with a tenth of all ratings -- is spread over
-   several salts; each salt group is reduced to one packed (Gram, right-hand
-   side, count) vector, and only those few vectors are shuffled again by key,
-   summed and solved, so no task holds a hot key's raw ratings;
-4. the new factors are checkpointed to cut lineage.
-
-The start is a deterministic function of (seed, id), so the result does not
-depend on partitioning.  Factor tables are (side, id, features array<double>);
-predictions are dot products of those tables.
+Fits Spark ML's block ALS with regularization scaled by each key's rating count
+(ALS-WR).  Factor tables are (side, id, features array<double>); predictions
+are dot products of those tables.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot
-from tessera.session import materialize, ship_package
+from tessera.session import materialize
 
 RANK = 50
-# Factor tables up to this size are broadcast to the ratings instead of shuffled.
-BROADCAST_FACTOR_BYTES = 256 * 1024 * 1024
-
-
-def initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
-    """Unit vectors with entries drawn from hashes of (seed, id, position)."""
-    raw = [
-        (F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.lit(j)), F.lit(1_000_003)).cast("double") / 1_000_003.0 - 0.5)
-        for j in range(rank)
-    ]
-    vec = F.array(*raw)
-    return ids.select(F.col(id_col).alias("id"), vec.alias("features")).select(
-        "id", F.transform("features", lambda x: x / F.sqrt(F.aggregate(F.col("features"), F.lit(0.0), lambda a, y: a + y * y))).alias("features")
-    )
-
-
-# Largest per-key rating count for which one task forming that key's normal
-# equation (count x rank^2 work) is acceptable; above it the salted solver runs.
-SPARK_ALS_MAX_KEY_ROWS = 5_000_000
-# Keys with more ratings than this are split into salted groups of about this size.
-HEAVY_KEY_ROWS = 10_000
-# Rows per block when forming outer products, bounding task memory.
-CHUNK_ROWS = 2048
-
-
-def _group_sums(keys: np.ndarray, salts: np.ndarray, r: np.ndarray, f: np.ndarray, rank: int):
-    """Packed (upper-triangle Gram, right-hand side, count) per (key, salt) run of sorted rows."""
-    iu = np.triu_indices(rank)
-    tri = len(iu[0])
-    change = np.ones(len(keys), dtype=bool)
-    change[1:] = (keys[1:] != keys[:-1]) | (salts[1:] != salts[:-1])
-    starts = np.nonzero(change)[0]
-    group_of_row = np.cumsum(change) - 1
-    out = np.zeros((len(starts), tri + rank + 1))
-    for s in range(0, len(keys), CHUNK_ROWS):
-        e = min(s + CHUNK_ROWS, len(keys))
-        fc = f[s:e]
-        block = np.concatenate([fc[:, iu[0]] * fc[:, iu[1]], r[s:e, None] * fc, np.ones((e - s, 1))], axis=1)
-        g = group_of_row[s:e]
-        local_change = np.ones(e - s, dtype=bool)
-        local_change[1:] = g[1:] != g[:-1]
-        idx = np.nonzero(local_change)[0]
-        out[g[idx]] += np.add.reduceat(block, idx, axis=0)
-    return keys[starts], out
-
-
-def _solve_packed(packed: np.ndarray, rank: int, reg: float) -> np.ndarray:
-    iu = np.triu_indices(rank)
-    tri = len(iu[0])
-    a = np.zeros((packed.shape[0], rank, rank))
-    a[:, iu[0], iu[1]] = packed[:, :tri]
-    a = a + np.transpose(a, (0, 2, 1))
-    diag = np.arange(rank)
-    a[:, diag, diag] /= 2.0
-    a[:, diag, diag] += (reg * packed[:, -1])[:, None]
-    return np.linalg.solve(a, packed[:, tri : tri + rank, None])[:, :, 0]
-
-
-def _list_column(m: np.ndarray) -> pa.Array:
-    offsets = pa.array(np.arange(m.shape[0] + 1, dtype=np.int32) * m.shape[1])
-    return pa.ListArray.from_arrays(offsets, pa.array(m.ravel(), type=pa.float64()))
-
-
-def _group_stage(rank: int, reg: float):
-    """Per partition (rows sorted by key, salt): solve unsplit keys, emit partial sums of split ones."""
-
-    def run(batches):
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
-        keys = table.column("key").to_numpy()
-        salts = table.column("salt").to_numpy()
-        split = table.column("split").to_numpy()
-        r = table.column("rating").to_numpy().astype(float)
-        f = table.column("f").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(keys), rank)
-        gkeys, packed = _group_sums(keys, salts, r, f, rank)
-        change = np.ones(len(keys), dtype=bool)
-        change[1:] = (keys[1:] != keys[:-1]) | (salts[1:] != salts[:-1])
-        gsplit = split[np.nonzero(change)[0]]
-        whole = ~gsplit
-        if whole.any():
-            x = _solve_packed(packed[whole], rank, reg)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.zeros(int(whole.sum()), dtype=np.int32)), pa.array(gkeys[whole], type=pa.int64()), _list_column(x)],
-                names=["kind", "key", "vec"],
-            )
-        if gsplit.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.ones(int(gsplit.sum()), dtype=np.int32)), pa.array(gkeys[gsplit], type=pa.int64()), _list_column(packed[gsplit])],
-                names=["kind", "key", "vec"],
-            )
-
-    return run
-
-
-def _combine_stage(rank: int, reg: float):
-    """Per partition: sum the partial sums of each split key and solve."""
-    tri = rank * (rank + 1) // 2
-
-    def run(batches):
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
-        keys = table.column("key").to_numpy()
-        vec = table.column("vec").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(keys), tri + rank + 1)
-        order = np.argsort(keys, kind="stable")
-        keys, vec = keys[order], vec[order]
-        uniq, starts = np.unique(keys, return_index=True)
-        x = _solve_packed(np.add.reduceat(vec, starts, axis=0), rank, reg)
-        yield pa.RecordBatch.from_arrays([pa.array(uniq, type=pa.int64()), _list_column(x)], names=["id", "features"])
-
-    return run
-
-
-def _half_step(ratings: DataFrame, fixed: DataFrame, fixed_key: str, solve_key: str, rank: int, reg: float, fixed_rows: int) -> DataFrame:
-    """New factors for ``solve_key`` given the factors of ``fixed_key``.
-
-    Rows are shuffled by (key, salt); a key with at most HEAVY_KEY_ROWS ratings
-    has one salt and is solved where its rows land.  Heavier keys are spread
-    over several salts, pre-summed per salt, and only those packed partial sums
-    (one per salt) are shuffled again by key, summed and solved.
-    """
-    side_df = fixed.select(F.col("id").alias(fixed_key), F.col("features").alias("f"))
-    if fixed_rows * rank * 8 <= BROADCAST_FACTOR_BYTES:
-        side_df = F.broadcast(side_df)
-    salt, split = f"{solve_key}_salt", f"{solve_key}_split"
-    joined = ratings.join(side_df, fixed_key).select(
-        F.col(solve_key).alias("key"), F.col(salt).alias("salt"), F.col(split).alias("split"), "rating", "f"
-    )
-    grouped = joined.repartition("key", "salt").sortWithinPartitions("key", "salt")
-    staged = materialize(grouped.mapInArrow(_group_stage(rank, reg), "kind int, key long, vec array<double>"))
-    whole = staged.filter(F.col("kind") == 0).select(F.col("key").alias("id"), F.col("vec").alias("features"))
-    heavy = staged.filter(F.col("kind") == 1).select("key", "vec")
-    combined = heavy.repartition("key").mapInArrow(_combine_stage(rank, reg), "id long, features array<double>")
-    return materialize(whole.unionByName(combined))
 
 
 def fit_factor_table(
@@ -181,67 +26,9 @@ def fit_factor_table(
     user: str = "user_id",
     item: str = "item_id",
     rating: str = "rating",
-    method: str = "auto",
 ) -> DataFrame:
-    """Fit ALS and return the (side, id, features) factor table.
-
-    ``method`` 'spark' uses Spark ML's block ALS, which forms each key's normal
-    equation in one task; 'salted' uses the skew-safe solver of this module;
-    'auto' measures the heaviest user and film and takes 'spark' while no key
-    has more than ``SPARK_ALS_MAX_KEY_ROWS`` ratings, 'salted' beyond that.
-    """
-    if method == "auto":
-        heaviest = max(
-            ratings.groupBy(user).count().agg(F.max("count")).collect()[0][0] or 0,
-            ratings.groupBy(item).count().agg(F.max("count")).collect()[0][0] or 0,
-        )
-        method = "spark" if heaviest <= SPARK_ALS_MAX_KEY_ROWS else "salted"
-    if method == "spark":
-        return _spark_ml_factors(ratings, rank, iterations, reg, seed, user, item, rating)
-    if method != "salted":
-        raise ValueError(f"unknown method {method}")
-    ship_package(ratings.sparkSession)
-    base = ratings.select(
-        F.col(user).cast("long").alias("user_id"), F.col(item).cast("long").alias("item_id"), F.col(rating).cast("double").alias("rating")
-    )
-    n_user = base.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_user"))
-    n_item = base.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_item"))
-
-    def salting(n_col, other):
-        buckets = F.greatest(F.ceil(F.col(n_col) / F.lit(HEAVY_KEY_ROWS)), F.lit(1))
-        return F.pmod(F.xxhash64(F.col(other)), buckets).cast("int"), buckets > 1
-
-    u_salt, u_split = salting("n_user", "item_id")
-    i_salt, i_split = salting("n_item", "user_id")
-    data = materialize(
-        base.join(n_user, "user_id").join(n_item, "item_id").select(
-            "user_id",
-            "item_id",
-            "rating",
-            u_salt.alias("user_id_salt"),
-            u_split.alias("user_id_split"),
-            i_salt.alias("item_id_salt"),
-            i_split.alias("item_id_split"),
-        )
-    )
-    items = materialize(initial_factors(data.select("item_id").distinct(), "item_id", rank, seed))
-    n_items = items.count()
-    n_users = n_user.count()
-    users = None
-    for _ in range(max(1, iterations)):
-        users = _half_step(data, items, "item_id", "user_id", rank, reg, n_items)
-        items = _half_step(data, users, "user_id", "item_id", rank, reg, n_users)
-    u = users.select(F.lit("user").alias("side"), "id", "features")
-    i = items.select(F.lit("item").alias("side"), "id", "features")
-    return u.unionByName(i)
-
-
-def _spark_ml_factors(ratings, rank, iterations, reg, seed, user, item, rating) -> DataFrame:
-    """Spark ML ALS (explicit feedback, count-scaled regularization) as a factor table."""
-    from pyspark.ml.recommendation import ALS
-
-    spark = ratings.sparkSession
-    blocks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Fit ALS and return the (side, id, features) factor table."""
+    blocks = max(1, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     data = ratings.select(
         F.col(user).cast("int").alias("user"), F.col(item).cast("int").alias("item"), F.col(rating).cast("float").alias("rating")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import decompose, similarity
 from tessera.operators.ordering import positions
-from tessera.session import job_dir, reuse
+from tessera.session import input_version, job_dir, reuse
 from tessera.sources import faces
 from tessera.sources.tables import read_table
 
@@ -43,8 +43,8 @@ def face_pixel_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basis(spark: SparkSession, data_dir: str) -> decompose.Decomposition:
-    """Exact centred decomposition of the pixel matrix (one Gram pass per application)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Exact centred decomposition of the pixel matrix (fitted once per state of the photos)."""
+    key = (spark.sparkContext.applicationId, data_dir, input_version(spark, data_dir))
     if key not in _BASES:
         _BASES[key] = decompose.exact_decomposition(pixels(spark, data_dir), K)
     return _BASES[key]

@@ -28,10 +28,10 @@ def factors(spark: SparkSession, data_dir: str, reg: float = 0.01, seed: int = S
     return reuse(spark, ("factors", data_dir, reg, seed, rank, iterations), build)
 
 
-def als_factor_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def als_factor_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Fit ALS (rank 50, 10 iterations, lambda 0.01) and write the user and film factor tables."""
     out_dir = out_dir or job_dir(spark, "als_factor_tables")
-    f = factors(spark, data_dir)
+    f = factors(spark, data_dir, seed=seed)
     fz.side(f, "user").write.mode("overwrite").parquet(f"{out_dir}/user_factors")
     fz.side(f, "item").write.mode("overwrite").parquet(f"{out_dir}/item_factors")
     users = spark.read.parquet(f"{out_dir}/user_factors").select(F.lit("user").alias("side"), "id", "features")
@@ -175,10 +175,13 @@ def fold_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_rating_files(sets: DataFrame, key: str, path: str) -> None:
-    """Tab-separated user, film, rating, time files, one folder per (key, split),
-    each sorted by user then film."""
+    """Tab-separated user, film, rating, time files, one folder per (key, split).
+
+    Files are sorted by user then film, and a large set is spread over several
+    files, which are sorted when read in order of their names.
+    """
     (
-        sets.repartition(key, "split")
+        sets.repartitionByRange(key, "split", "user_id", "item_id")
         .sortWithinPartitions(key, "split", "user_id", "item_id")
         .select(key, "split", "user_id", "item_id", "rating", "rated_ts")
         .write.mode("overwrite")

@@ -8,6 +8,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -48,17 +49,23 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file in a data folder is added, removed or rewritten; reads no file."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(data_dir)
+    return tuple(files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime") % 1_000_000_007)).first())
+
+
 _MEMO: dict[tuple, DataFrame] = {}
 
 
 def reuse(spark: SparkSession, key: tuple, build) -> DataFrame:
-    """Build a DataFrame once per application and keep it materialized.
+    """Build a DataFrame once per application and state of its input, and keep it materialized.
 
-    Used for intermediate tables that several jobs of one application share
+    ``key`` is a name, the input folder and any parameters.  Used for intermediate tables that several jobs of one application share
     (current ratings, fitted factor tables).  The table is written with a
     reliable checkpoint, so losing an executor does not lose it.
     """
-    full_key = (spark.sparkContext.applicationId, *key)
+    full_key = (spark.sparkContext.applicationId, input_version(spark, key[1]), *key)
     if full_key not in _MEMO:
         _MEMO[full_key] = materialize(build())
     return _MEMO[full_key]

@@ -11,34 +11,19 @@ from tessera.operators import factorization as fz
 from tessera.plans import clusters, recommend
 
 
-@pytest.mark.parametrize("method", ["spark", "salted"])
-def test_als_recovers_planted_low_rank_matrix(spark, monkeypatch, method):
-    # Tiny salt groups force the split-key path of the salted solver.
-    monkeypatch.setattr(fz, "HEAVY_KEY_ROWS", 7)
+def test_als_recovers_planted_low_rank_matrix(spark):
     rng = np.random.default_rng(4)
     u, v = rng.normal(size=(60, 3)), rng.normal(size=(40, 3))
     full = u @ v.T + 3.0
     rows = [(i, j, float(full[i, j])) for i in range(60) for j in range(40) if rng.random() < 0.6]
     df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
-    f = fz.fit_factor_table(df, rank=5, iterations=15, reg=0.001, seed=1, method=method)
+    f = fz.fit_factor_table(df, rank=5, iterations=15, reg=0.001, seed=1)
     scored = fz.predict_pairs(f, df, width=5)
     err = metrics.regression_error(scored, "predicted", "rating").collect()[0]
     assert err["n"] == len(rows)
     assert err["rmse"] < 0.1
 
 
-def test_salted_and_unsplit_solvers_agree(spark, monkeypatch):
-    rng = np.random.default_rng(9)
-    rows = [(int(i), int(j), float(rng.integers(1, 6))) for i in range(30) for j in range(20) if rng.random() < 0.5]
-    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
-    whole = {(r["side"], r["id"]): r["features"] for r in fz.fit_factor_table(df, 4, 3, 0.1, 3, method="salted").collect()}
-    monkeypatch.setattr(fz, "HEAVY_KEY_ROWS", 3)
-    split = {(r["side"], r["id"]): r["features"] for r in fz.fit_factor_table(df, 4, 3, 0.1, 3, method="salted").collect()}
-    assert whole.keys() == split.keys()
-    for k in whole:
-        assert np.allclose(whole[k], split[k], atol=1e-8)
-
-
 def test_factor_tables_cover_rated_ids_once(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     f = recommend.factors(spark, data_dir)
