@@ -83,7 +83,8 @@ def _lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
     split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter(F.length("content") >= 2 * min_words - 1)
     hashes = F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word))
     words = F.sort_array(F.transform(F.array_distinct(hashes), ranked))
-    sets = split.select("doc", "line", words.alias("words")).filter(F.size("words") >= min_words)
+    # A filter on the size of "words" would be moved below this projection and compute the words twice.
+    sets = split.select("doc", "line", F.explode(F.filter(F.array(words), lambda w: F.size(w) >= min_words)).alias("words"))
     n = F.size("words")
     length = n - F.ceil(n * percent / 100).cast("int") + 1
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc.bitwiseXOR(_bit(w)))
