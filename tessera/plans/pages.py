@@ -57,9 +57,8 @@ def page_category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category index and one-hot vector of each page."""
     parsed = parsed_pages(spark, data_dir)
     index = features.category_index(parsed, "category", value="category", idx="category_idx")
-    width = index.count()
-    joined = parsed.join(F.broadcast(index), "category") if width <= 100_000 else parsed.join(index, "category")
-    return features.one_hot(joined.select("id", "category", "category_idx"), "category_idx", int(width))
+    joined = parsed.join(index, "category").select("id", "category", "category_idx")
+    return features.one_hot(joined, "category_idx", index.count())
 
 
 def feature_roc_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +120,10 @@ def decision_tree_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(out_dir)
 
 
-def _scored_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
-    """Accuracy and curve areas with the 0/1 prediction as the score."""
-    keys = by or ["_all"]
-    if not by:
-        scored = scored.withColumn("_all", F.lit(0))
-    acc = metrics.accuracy(scored, by=keys)
-    areas = metrics.curve_areas(scored.withColumn("score", F.col("prediction")), "score", by=keys)
-    out = acc.join(areas, keys, "left")
-    return out if by else out.drop("_all")
+def _scored(data: DataFrame, keep: list[str], key: str, predictions: list[tuple]) -> DataFrame:
+    """One row per page and model with the model's prediction, from one scan of the pages."""
+    each = [F.struct(F.lit(name).alias(key), prediction.alias("prediction")) for name, prediction in predictions]
+    return data.select(*keep, F.inline(F.array(*each)))
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,17 +132,16 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     lr, svm = linear.fit_gd(
         data, [linear.GDSetting("logistic", 10, 1.0, 0.0), linear.GDSetting("hinge", 10, 1.0, 0.01, "l2")], WIDTH
     )
-    clipped = features.clip_negative(data)
-    nb = bayes.fit_naive_bayes(clipped, WIDTH)
-    tree_model = tree.fit_tree(data)
-    cols = ["model", "label", "prediction"]
-    scored = (
-        data.select(F.lit("logistic").alias("model"), "label", linear.predict(lr.weights).alias("prediction"))
-        .unionByName(data.select(F.lit("svm").alias("model"), "label", linear.predict(svm.weights).alias("prediction")))
-        .unionByName(clipped.select(F.lit("bayes").alias("model"), "label", bayes.predict_naive_bayes(nb).alias("prediction")))
-        .unionByName(tree.predict_tree(tree_model, data).select(F.lit("tree").alias("model"), "label", "prediction").select(*cols))
-    )
-    return _scored_metrics(scored, ["model"]).select("model", "accuracy", "pr_area", "roc_area")
+    nb = bayes.fit_naive_bayes(features.clip_negative(data), WIDTH)
+    pages = tree.predict_tree(tree.fit_tree(data), features.clip_negative(data, out="clipped"))
+    predictions = [
+        ("logistic", linear.predict(lr.weights)),
+        ("svm", linear.predict(svm.weights)),
+        ("bayes", bayes.predict_naive_bayes(nb, "clipped")),
+        ("tree", F.col("prediction")),
+    ]
+    scored = _scored(pages, ["label"], "model", predictions)
+    return metrics.prediction_metrics(scored, by=["model"]).select("model", "accuracy", "pr_area", "roc_area")
 
 
 def scaled_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,7 +159,7 @@ def scaled_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: st
         F.lit("logistic").alias("model"), "label", linear.margin(lr.weights).alias("margin")
     ).unionByName(data.select(F.lit("svm").alias("model"), "label", linear.margin(svm.weights).alias("margin")))
     scored = scored.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
-    by_prediction = _scored_metrics(scored, ["model"])
+    by_prediction = metrics.prediction_metrics(scored, by=["model"])
     by_margin = metrics.curve_areas(scored, "margin", by=["model"]).select(
         "model", F.col("pr_area").alias("pr_area_raw"), F.col("roc_area").alias("roc_area_raw")
     )
@@ -181,10 +174,10 @@ def category_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None
     index.write.mode("overwrite").parquet(f"{out_dir}/category_index")
     index = spark.read.parquet(f"{out_dir}/category_index")
     k = int(index.count())
-    encoded = features.one_hot(parsed.join(F.broadcast(index), "category"), "idx", k, out="features")
+    encoded = features.one_hot(parsed.join(index, "category"), "idx", k, out="features")
     model = bayes.fit_naive_bayes(encoded, k)
     scored = encoded.select("label", bayes.predict_naive_bayes(model).alias("prediction"))
-    out = _scored_metrics(scored, [])
+    out = metrics.prediction_metrics(scored)
     return out.select(F.lit(k).alias("categories"), "accuracy", "pr_area", "roc_area")
 
 
@@ -197,13 +190,8 @@ def logistic_param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         + [("l2", v, linear.GDSetting("logistic", 10, 1.0, v, "l2")) for v in SWEEP_L2]
     )
     linear.fit_gd(data, [g[2] for g in grid], WIDTH)
-    scored = None
-    for i, (param, value, s) in enumerate(grid):
-        part = data.select(
-            F.lit(i).alias("setting"), "label", linear.predict(s.weights).alias("prediction")
-        )
-        scored = part if scored is None else scored.unionByName(part)
-    m = _scored_metrics(scored, ["setting"])
+    scored = _scored(data, ["label"], "setting", [(i, linear.predict(s.weights)) for i, (_, _, s) in enumerate(grid)])
+    m = metrics.prediction_metrics(scored, by=["setting"])
     settings = spark.createDataFrame(
         [(i, p, v, s.iterations_run) for i, (p, v, s) in enumerate(grid)], "setting int, param string, value double, iterations_run int"
     )
@@ -219,8 +207,5 @@ def logistic_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame
     models = linear.fit_gd(
         scaled.filter(F.col("side") == "train"), [linear.GDSetting("logistic", 10, 1.0, r, "l2") for r in HOLDOUT_REGS], WIDTH
     )
-    scored = None
-    for r, s in zip(HOLDOUT_REGS, models):
-        part = scaled.select(F.lit(r).alias("reg"), "side", "label", linear.predict(s.weights).alias("prediction"))
-        scored = part if scored is None else scored.unionByName(part)
-    return _scored_metrics(scored, ["reg", "side"]).select("reg", "side", "rows", "accuracy", "pr_area", "roc_area")
+    scored = _scored(scaled, ["side", "label"], "reg", [(r, linear.predict(s.weights)) for r, s in zip(HOLDOUT_REGS, models)])
+    return metrics.prediction_metrics(scored, by=["reg", "side"]).select("reg", "side", "rows", "accuracy", "pr_area", "roc_area")

@@ -9,6 +9,24 @@ from tessera.session import job_dir, reuse
 from tessera.sources import catalog as cat
 from tessera.sources import ratings as rt
 from tessera.sources.tables import read_table
+from tessera.streaming.common import latest_batch_folder, path_exists
+
+
+def _merge_into(table_dir: str, rows: DataFrame, reduce) -> DataFrame:
+    """Merge rows into the newest version of a table and write the result as its next version.
+
+    Versions are folders ``batch=N``; one that was not written to its end is passed over.
+    A table has one writer at a time.
+    """
+    spark = rows.sparkSession
+    latest = latest_batch_folder(spark, table_dir)
+    if latest is not None:
+        rows = spark.read.parquet(f"{table_dir}/batch={latest}").select(*rows.columns).unionByName(rows)
+    version = 0 if latest is None else latest + 1
+    while path_exists(spark, f"{table_dir}/batch={version}"):
+        version += 1
+    reduce(rows).write.parquet(f"{table_dir}/batch={version}")
+    return spark.read.parquet(f"{table_dir}/batch={version}")
 
 
 def ratings_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,13 +57,13 @@ def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_latest_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the clean events into the current-ratings table and write it."""
-    out_dir = out_dir or job_dir(spark, "ratings_current")
-    raw = read_table(spark, data_dir, "film_ratings")
-    empty = spark.createDataFrame([], rt.latest_by_pair(rt.clean_events(raw)).schema)
-    current = rt.upsert_latest(empty, rt.clean_events(raw))
-    current.write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("user_id", "item_id", "rating", "rated_ts")
+    """Upsert the clean events into the current-ratings table in ``out_dir``, and return it.
+
+    Events may arrive in any batches and order, and more than once.
+    """
+    events = rt.clean_events(read_table(spark, data_dir, "film_ratings"))
+    current = _merge_into(out_dir or job_dir(spark, "ratings_current"), events, rt.latest_by_pair)
+    return current.select("user_id", "item_id", "rating", "rated_ts")
 
 
 def ratings_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +99,20 @@ def rating_matrix_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalog_latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current listing per film."""
     return cat.latest_listing(read_table(spark, data_dir, "film_catalog"))
 
 
+def catalog_latest_listing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge listing revisions into the current catalog table in ``out_dir``, and return it."""
+    revisions = read_table(spark, data_dir, "film_catalog").select(*cat.LISTING_COLUMNS)
+    return _merge_into(out_dir or job_dir(spark, "catalog_current"), revisions, cat.latest_listing).select(*cat.LISTING_COLUMNS)
+
+
 def title_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film id to title, from current listings."""
-    return cat.title_dictionary(catalog_latest_listing(spark, data_dir))
+    return cat.title_dictionary(current_listings(spark, data_dir))
 
 
 def genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +122,4 @@ def genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre names of each current listing."""
-    return cat.decode_genres(catalog_latest_listing(spark, data_dir), genre_dictionary(spark, data_dir))
+    return cat.decode_genres(current_listings(spark, data_dir), genre_dictionary(spark, data_dir))

@@ -38,9 +38,23 @@ def test_curve_areas_null_without_both_labels(spark):
     assert r["roc_area"] is None and r["pr_area"] is None
 
 
-@pytest.mark.parametrize("small", [100_000, 0])
-def test_curve_areas_match_brute_force_by_group(spark, monkeypatch, small):
-    monkeypatch.setattr(metrics, "SMALL_CURVE_POINTS", small)
+def test_prediction_metrics_equal_curves_of_predictions(spark):
+    rng = np.random.default_rng(8)
+    rows = [(0, float(rng.random() < 0.3), float(rng.random() < 0.4)) for _ in range(200)]
+    # Groups without a positive prediction, with positive predictions alone, without hits, and with one label.
+    rows += [(1, 0.0, 1.0), (1, 0.0, 0.0), (2, 1.0, 1.0), (2, 1.0, 0.0), (3, 1.0, 0.0), (3, 0.0, 1.0), (4, 1.0, 1.0), (4, 0.0, 1.0)]
+    scored = spark.createDataFrame(rows, "g int, prediction double, label double")
+    got = {r["g"]: r for r in metrics.prediction_metrics(scored, by=["g"]).collect()}
+    areas = {r["g"]: r for r in metrics.curve_areas(scored, "prediction", by=["g"]).collect()}
+    shares = {r["g"]: r for r in metrics.accuracy(scored, by=["g"]).collect()}
+    assert set(got) == set(range(5))
+    for g, r in got.items():
+        assert (r["rows"], r["accuracy"]) == (shares[g]["rows"], pytest.approx(shares[g]["accuracy"]))
+        assert (r["roc_area"], r["pr_area"]) == (pytest.approx(areas[g]["roc_area"]), pytest.approx(areas[g]["pr_area"]))
+    assert got[4]["roc_area"] is None and metrics.prediction_metrics(scored.limit(0)).count() == 0
+
+
+def test_curve_areas_match_brute_force_by_group(spark):
     rng = np.random.default_rng(3)
     rows = [(int(g), float(np.round(rng.random(), 2)), float(rng.random() < 0.4)) for g in rng.integers(0, 3, 400)]
     got = {r["g"]: r for r in metrics.curve_areas(spark.createDataFrame(rows, "g int, score double, label double"), by=["g"]).collect()}
