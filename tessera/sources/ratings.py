@@ -21,7 +21,7 @@ def quarantined_ratings(raw: DataFrame) -> DataFrame:
 
 def valid_ratings(raw: DataFrame) -> DataFrame:
     """Valid raw rows with the rating as a double."""
-    return raw.filter(rating_problem().isNull()).withColumn("rating", F.col("rating").cast("double"))
+    return raw.filter(F.col("rating").between(1, 5)).withColumn("rating", F.col("rating").cast("double"))
 
 
 def clean_events(raw: DataFrame) -> DataFrame:
