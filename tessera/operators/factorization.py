@@ -7,12 +7,14 @@ are dot products of those tables.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot
-from tessera.session import materialize
+from tessera.session import materialize, ship_package
 
 RANK = 50
 
@@ -62,3 +64,49 @@ def predict_pairs(factors: DataFrame, pairs: DataFrame, width: int = RANK, out:
     items = side(factors, "item", "item_id").withColumnRenamed("features", "_v")
     joined = pairs.join(users, "user_id").join(items, "item_id")
     return joined.withColumn(out, dot("_u", "_v", width)).drop("_u", "_v")
+
+
+def _solve_users(reg: float):
+    """Least-squares vectors of users whose rows follow each other, one set of equations held at a time."""
+
+    def solved(user: int, gram: np.ndarray, target: np.ndarray, n: int) -> tuple[int, np.ndarray]:
+        return user, np.linalg.solve(gram + reg * n * np.eye(len(gram)), target)
+
+    def run(batches):
+        last = None
+        for b in batches:
+            if not b.num_rows:
+                continue
+            users, ratings = (b.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+            x = b.column(2).flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1)
+            starts = np.flatnonzero(np.append(True, users[1:] != users[:-1]))
+            done = []
+            for lo, hi in zip(starts, [*starts[1:], b.num_rows]):
+                v = x[lo:hi]
+                own = [users[lo], v.T @ v, v.T @ ratings[lo:hi], hi - lo]
+                if last and last[0] == own[0]:
+                    own[1:] = [a + c for a, c in zip(last[1:], own[1:])]
+                elif last:
+                    done.append(solved(*last))
+                last = own
+            yield _user_rows(done)
+        if last:
+            yield _user_rows([solved(*last)])
+
+    return run
+
+
+def _user_rows(done: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([u for u, _ in done], pa.int64()), pa.array([v.tolist() for _, v in done], pa.list_(pa.float64()))], ["user_id", "features"])
+
+
+def fold_in_users(ratings: DataFrame, items: DataFrame, reg: float = 0.01) -> DataFrame:
+    """user_id and features of every user with a rating of a known film, for fixed film factors.
+
+    A user's vector minimizes the squared error over the user's m ratings plus ``reg`` m |u|^2.
+    Rows are sorted by user and read as they come, so a user may have any number of them.
+    """
+    ship_package(ratings.sparkSession)
+    rated = ratings.select("user_id", "item_id", F.col("rating").cast("double")).join(items.select("item_id", "features"), "item_id")
+    ordered = rated.select("user_id", "rating", "features").repartition("user_id").sortWithinPartitions("user_id")
+    return ordered.mapInArrow(_solve_users(reg), "user_id long, features array<double>")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import decompose, similarity
 from tessera.operators.ordering import positions
-from tessera.session import input_version, job_dir, reuse
+from tessera.session import input_version, job_dir, materialize, reuse
 from tessera.sources import faces
 from tessera.sources.tables import read_table
 
@@ -75,6 +75,33 @@ def face_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def face_identification(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How often a photo's nearest other photo shows the same person, for each number of components.
+
+    Undecodable photos go to quarantine, and the matches by all components are written.
+    """
+    out_dir = out_dir or job_dir(spark, "face_identification")
+    subjects = face_images_load(spark, data_dir, out_dir).select("photo_id", "subject")
+    cells = F.array_sort(F.collect_list(F.struct("component", "value")))
+    points = materialize(face_projection(spark, data_dir).groupBy("photo_id").agg(cells.alias("cells")).select("photo_id", F.col("cells.value").alias("features")))
+    matches = materialize(similarity.nearest_by_prefix(points, id_col="photo_id"))
+    widest = matches.filter(F.col("width") == basis(spark, data_dir).k)
+    widest.select(F.col("probe_id").alias("photo_id"), F.col("cand_id").alias("match_id"), "distance").write.mode("overwrite").parquet(f"{out_dir}/matches")
+    own = subjects.select(F.col("photo_id").alias("probe_id"), "subject")
+    other = subjects.select(F.col("photo_id").alias("cand_id"), F.col("subject").alias("match"))
+    identified = F.count_if(F.col("subject") == F.col("match"))
+    result = matches.join(own, "probe_id").join(other, "cand_id").groupBy("width").agg(identified.alias("identified"))
+    photos = subjects.groupBy("subject").count().agg(F.sum("count").alias("n"), F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)).alias("known")).first()
+    known = F.lit(photos["known"]).cast("long")
+    return result.select(
+        F.col("width").alias("components"),
+        F.lit(photos["n"]).cast("long").alias("photos"),
+        known.alias("identifiable"),
+        "identified",
+        F.try_divide(F.col("identified").cast("double"), known).alias("accuracy"),
+    )
+
+
 def svd_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parts 'u' (row = photo_id), 's' (row 0) and 'v' (row = pixel) of the k = 10 SVD."""
     b = basis(spark, data_dir)

@@ -123,3 +123,16 @@ def genre_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre names of each current listing."""
     return cat.decode_genres(current_listings(spark, data_dir), genre_dictionary(spark, data_dir))
+
+
+def genre_taste_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings, raters and mean rating of each genre by viewers of each occupation.
+
+    Ratings are first summed for each user and genre, so that users are counted without a distinct.
+    """
+    genres = item_genres(spark, data_dir).select("item_id", F.explode("genres").alias("genre"))
+    rated = current_ratings(spark, data_dir).join(genres, "item_id")
+    by_user = rated.groupBy("user_id", "genre").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    viewers = read_table(spark, data_dir, "film_viewers").select("user_id", F.lower(F.trim("occupation")).alias("occupation"))
+    sums = by_user.join(viewers, "user_id").groupBy("occupation", "genre")
+    return sums.agg(F.sum("n").alias("ratings"), F.count("*").alias("users"), (F.sum("total") / F.sum("n")).alias("mean_rating"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import ship_package
 
@@ -72,17 +75,14 @@ def _to_pixels(side: int):
             vecs = [gray_resized(d, hh, ww, cc, side) for d, hh, ww, cc in zip(data, h, w, c)]
             flat = pa.array(np.concatenate(vecs) if vecs else np.zeros(0), type=pa.float64())
             offsets = pa.array(np.arange(len(vecs) + 1, dtype=np.int32) * side * side)
-            yield pa.RecordBatch.from_arrays(
-                [b.column("photo_id"), b.column("subject"), pa.ListArray.from_arrays(offsets, flat)],
-                names=["photo_id", "subject", "features"],
-            )
+            kept = b.drop_columns(["image"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.ListArray.from_arrays(offsets, flat)], names=[*kept.schema.names, "features"])
 
     return run
 
 
-def pixel_vectors(valid: DataFrame, side: int = SIDE) -> DataFrame:
-    """photo_id, subject, features: side*side gray values as doubles, row-major."""
+def pixel_vectors(valid: DataFrame, side: int = SIDE, keep: Sequence[str] = ("photo_id", "subject")) -> DataFrame:
+    """The ``keep`` columns and features: side*side gray values as doubles, row-major."""
     ship_package(valid.sparkSession)
-    return valid.select("photo_id", "subject", "image").mapInArrow(
-        _to_pixels(side), "photo_id long, subject string, features array<double>"
-    )
+    schema = T.StructType([*valid.select(*keep).schema.fields, T.StructField("features", T.ArrayType(T.DoubleType()))])
+    return valid.select(*keep, "image").mapInArrow(_to_pixels(side), schema)

@@ -97,6 +97,8 @@ FACE_PHOTOS = T.StructType(
     ]
 )
 
+FILM_FACTORS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("features", T.ArrayType(T.DoubleType()))])
+
 SCHEMAS = {
     "film_ratings": FILM_RATINGS,
     "film_catalog": FILM_CATALOG,
@@ -105,6 +107,7 @@ SCHEMAS = {
     "labeled_pages": LABELED_PAGES,
     "bike_hours": BIKE_HOURS,
     "face_photos": FACE_PHOTOS,
+    "film_factors": FILM_FACTORS,
 }
 
 
