@@ -17,8 +17,8 @@ from tessera.session import job_dir, materialize, table_path
 
 PERCENT = 90
 MIN_WORDS = 8
-#: Hashed bins in which word frequencies are counted; a power of 2.
-BINS = 1 << 18
+#: Hashed bins in which word frequencies are counted; a power of 2.  So many fit Spark's fast aggregation map.
+BINS = 1 << 16
 _GROUP = 512
 #: Rows of a table of line numbers that are sent to all tasks; a longer one is joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -53,15 +53,17 @@ def _stored(table: DataFrame) -> DataFrame:
 def _rarity(docs: DataFrame) -> Column:
     """Array literal with the frequency class (a logarithm) of the words in each bin of hashes, over all texts.
 
+    A class stands in the top bits of its value, ready to be joined with the rest of a word's hash.
+
     The order of words only has to be the same everywhere, so words that share a bin may share a class.
     """
     words = docs.select(F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")).filter("word <> ''")
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(BINS - 1)).alias("bin")).agg(F.count("*").alias("n"))
     classes = docs.sparkSession.range(BINS).withColumnRenamed("id", "bin").join(counts, "bin", "left")
-    value = F.struct("bin", F.least(F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(62)).cast("string").alias("class"))
+    value = F.struct("bin", F.shiftleft(F.least(F.floor(2 * F.log2(F.coalesce("n", F.lit(0)) + 1)), F.lit(62)), 57).cast("string").alias("class"))
     runs = classes.groupBy(F.floor(F.col("bin") / _GROUP).alias("run")).agg(F.array_join(F.transform(F.array_sort(F.collect_list(value)), lambda v: v["class"]), ",").alias("classes"))
     whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("run", "classes"))), lambda r: r["classes"]), ",")
-    return F.split(F.lit(runs.agg(whole).first()[0]), ",").cast("array<int>")
+    return F.split(F.lit(runs.agg(whole).first()[0]), ",").cast("array<bigint>")
 
 
 def _bit(word: Column) -> Column:
@@ -78,7 +80,7 @@ def _lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
 
     def ranked(word: Column) -> Column:
         rarity = F.get(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int"))
-        return F.shiftleft(rarity.cast("long"), 57).bitwiseOR(word.bitwiseAND(F.lit(_LOW)))
+        return rarity.bitwiseOR(word.bitwiseAND(F.lit(_LOW)))
 
     split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter(F.length("content") >= 2 * min_words - 1)
     hashes = F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word))
