@@ -127,16 +127,15 @@ def test_assignment_and_wcss(spark):
     assert sum(r["dist"] for r in out) == pytest.approx(2.0)
 
 
-def test_assignment_paths_agree(spark, monkeypatch):
+def test_assignment_matches_numpy(spark):
     rng = np.random.default_rng(8)
-    pts = spark.createDataFrame([(i, [float(x) for x in rng.normal(size=3)]) for i in range(50)], "id long, features array<double>")
-    cs = [list(rng.normal(size=3)) for _ in range(4)]
-    expr = {r["id"]: (r["cluster"], r["dist"]) for r in clustering.assign(pts, cs).collect()}
-    monkeypatch.setattr(clustering, "MAX_UNROLLED_TERMS", 1)
-    batch = {r["id"]: (r["cluster"], r["dist"]) for r in clustering.assign(pts, cs).collect()}
-    assert expr.keys() == batch.keys()
-    for k in expr:
-        assert expr[k][0] == batch[k][0] and expr[k][1] == pytest.approx(batch[k][1])
+    x, centres = rng.normal(size=(50, 3)), rng.normal(size=(4, 3))
+    pts = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+    d = ((x[:, None] - centres) ** 2).sum(axis=2)
+    got = clustering.assign(pts, centres.tolist()).collect()
+    assert len(got) == 50
+    for r in got:
+        assert r["cluster"] == d[r["id"]].argmin() and r["dist"] == pytest.approx(d[r["id"]].min())
 
 
 def test_assignment_ties_to_lower_index(spark):
