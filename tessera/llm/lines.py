@@ -2,7 +2,9 @@
 
 A line is the set of its distinct lower-cased words.  It is removed if an
 earlier line (by document id, then line number) has a Jaccard similarity of at
-least the threshold with it.  Words are ordered by rarity, so two similar lines must
+least the threshold with it.  Lines with equal sets are grouped by a signature, which
+settles short lines: one word more or less already takes them below the threshold.
+For longer ones words are ordered by rarity, so two similar lines must
 share a word within a short prefix; matches are looked for there alone, and
 length, position and a bitmap of the set rule out most candidates before
 the words of the two lines are compared.  Everything runs in DataFrame functions.
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from tessera.session import job_dir, materialize, table_path
 
 PERCENT = 90
-MIN_WORDS = 8
 #: Hashed bins in which word frequencies are counted; a power of 2.  So many fit Spark's fast aggregation map.
 BINS = 1 << 16
 _GROUP = 512
@@ -70,11 +71,12 @@ def _bit(word: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))
 
 
-def _lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, percent: int) -> DataFrame:
     """Distinct lines at their first place: at, n, signature, bits and prefix; and every place of each.
 
     ``at`` is (doc, line).  The prefix holds the rarest words as hashes, with
-    the frequency class in the top bits so that sorting gives the order.
+    the frequency class in the top bits so that sorting gives the order.  Bits and
+    prefix are null for lines so short that only an equal set is similar.
     """
     classes = _rarity(docs)
 
@@ -82,15 +84,17 @@ def _lines(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
         rarity = F.get(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int"))
         return rarity.bitwiseOR(word.bitwiseAND(F.lit(_LOW)))
 
-    split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter(F.length("content") >= 2 * min_words - 1)
+    split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter("content <> ''")
     hashes = F.transform(F.array_remove(F.split("content", " "), ""), lambda word: F.xxhash64(word))
     words = F.sort_array(F.transform(F.array_distinct(hashes), ranked))
     # A filter on the size of "words" would be moved below this projection and compute the words twice.
-    sets = split.select("doc", "line", F.explode(F.filter(F.array(words), lambda w: F.size(w) >= min_words)).alias("words"))
+    sets = split.select("doc", "line", F.explode(F.filter(F.array(words), lambda w: F.size(w) > 0)).alias("words"))
     n = F.size("words")
     length = n - F.ceil(n * percent / 100).cast("int") + 1
     bits = F.aggregate("words", F.lit(0).cast("long"), lambda acc, w: acc.bitwiseXOR(_bit(w)))
-    return sets.select(F.struct("doc", "line").alias("at"), n.alias("n"), F.xxhash64("words").alias("signature"), bits.alias("bits"), F.slice("words", F.lit(1), length).alias("prefix"))
+    comparable = 100 * n >= percent * (n + 1)
+    prefix = F.slice("words", F.lit(1), length)
+    return sets.select(F.struct("doc", "line").alias("at"), n.alias("n"), F.xxhash64("words").alias("signature"), F.when(comparable, bits).alias("bits"), F.when(comparable, prefix).alias("prefix"))
 
 
 def _may_match(x: str, y: str, percent: int) -> Column:
@@ -115,15 +119,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.filter(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("x").distinct()
 
 
-def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """Rows (doc, lines): for each document the numbers, from 0, of lines that repeat an earlier line.
 
-    Lines of fewer than ``min_words`` distinct words never count.  Rows without id or text
-    are left out, and rows that repeat an id count as one document.
+    Lines without a word never count.  Rows without id or text are left out, and rows that repeat an id count as one document.
     """
     docs = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).dropna()
-    lines = _stored(_lines(docs, percent, min_words))
-    firsts = lines.groupBy("signature").agg(F.min(F.struct("at", "n", "bits", "prefix")).alias("first"))
+    lines = _stored(_lines(docs, percent))
+    firsts = lines.filter("prefix is not null").groupBy("signature").agg(F.min(F.struct("at", "n", "bits", "prefix")).alias("first"))
     posted = firsts.select("first.at", "first.n", "first.bits", F.posexplode("first.prefix").alias("place", "word"))
     # The earliest line with a word settles most copies in large groups, so that few lines are compared with whole groups.
     group = Window.partitionBy("word")
@@ -149,7 +152,9 @@ def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     All rows stay, even if no line is left.  Other lines keep their order and content.
     """
     found = _sent(materialize(repeated_lines(docs, id_col=id_col, text_col=text_col, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))))
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
+    # Hashed, as a text can have very many repeated lines.
+    numbers = lambda split: F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_lines")
+    kept = F.transform(F.array(F.split(text_col, "\n")), lambda split: F.array_join(F.transform(numbers(split), lambda i: F.get(split, i)), "\n"))[0]
     joined = docs.join(found, docs[id_col] == found["_doc"], "left")
     changed = joined.withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(kept))
     return changed.withColumn(removed_col, F.coalesce(F.size("_lines"), F.lit(0))).drop("_doc", "_lines")

@@ -87,7 +87,7 @@ def test_repeated_lines_are_those_of_all_pairs(spark, texts):
     for doc, text in enumerate(texts):
         for number, line in enumerate((text or "").split("\n")):
             words = {w for w in re.split(r"[ \t\x0b\f\r]+", line.lower()) if w}
-            if len(words) >= 8:
+            if words:
                 if any(100 * len(words & s) >= 90 * len(words | s) for s in seen):
                     want.setdefault(doc, set()).add(number)
                 seen.append(words)
@@ -100,6 +100,11 @@ def test_repeated_lines_are_those_of_all_pairs(spark, texts):
         assert (row.text, row._removed) == (left, len(want.get(row.doc_id, ())))
 
 
+def test_short_lines_are_removed_if_their_words_are_equal(spark):
+    docs = table(spark, ["Share this\n\none two three\nx", "share  THIS\n\none two four\nX\nthree two one", "a b c d e f g h i\na b c d e f g h", "a b c d e f g h i j"])
+    assert {r.doc_id: r.text for r in lines.dedup_lines(docs).collect()} == {0: "Share this\n\none two three\nx", 1: "\none two four", 2: "a b c d e f g h i\na b c d e f g h", 3: ""}
+
+
 def test_benchmark_hits(spark):
     rng = random.Random(8)
     items = [prose(rng, 30), prose(rng, 13), "Short item, here", None, "", "..."]
