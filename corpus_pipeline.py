@@ -32,8 +32,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, that with the smallest id."""
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select(F.col("doc_id").alias("_id"))
+    """Keep one document of each group of near-duplicates (similarity 0.8 or more), that with the smallest id."""
+    # At a similarity of 0.8, 30 bands of 5 miss about 1 pair in 150,000.
+    dropped = near_duplicates(docs, percent=80, bands=30, rows=5).filter(~F.col("kept")).select(F.col("doc_id").alias("_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
 
 

@@ -30,6 +30,16 @@ def test_stages(spark, scratch):
     assert final.count() == 30 and final.filter(~F.col("lossless")).count() == 0
 
 
+def test_near_copies_from_a_similarity_of_four_fifths_go(spark, scratch):
+    words = [f"word{i}" for i in range(100)]
+    changed = lambda *places: " ".join("changed" if i in places else w for i, w in enumerate(words))
+    # Of 96 shingles each, 86 and 81 are shared: similarities of 0.81 and 0.73.
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate([changed(), changed(30, 60)])], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, scratch).collect()] == [0]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate([changed(), changed(20, 40, 60)])], SCHEMA)
+    assert corpus_pipeline.near_dedup(spark, docs, scratch).count() == 2
+
+
 def test_stages_of_an_empty_table(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
