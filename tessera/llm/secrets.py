@@ -1,6 +1,7 @@
 """Secret scan: candidates from texts, judged by a random forest.
 
-Candidates are long unbroken strings with digits.  The forest removes false
+Candidates are long unbroken strings with digits, also inside code, JSON and
+URLs, and whatever a credential name or the user part of a URL introduces.  The forest removes false
 positives such as checksums, ids and card-like numbers.  It looks at length,
 changes between kinds of characters, how much of the string is made of common
 words, the path, and the neighbouring words, and is trained on labelled
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from tessera.session import materialize
 
 MIN_LENGTH = 16
+#: The same for values that a credential name introduces; they may hold any signs and need no digit.
+MIN_NAMED_LENGTH = 6
 DICTIONARY_WORDS = 300
 #: Labelled findings that the forest is trained on at most.
 TRAINING_ROWS = 20_000
@@ -31,23 +34,45 @@ CREDENTIAL_WORDS = "token|secret|passw|pwd|api.?key|access.?key|credential|auth|
 HARMLESS_WORDS = "commit|sha|md5|checksum|digest|uuid|etag|revision|hash|order|invoice"
 TEST_PATHS = "test|example|fixture|mock|sample"
 
+#: Places inside a word where a value can start: at quotes, and after signs and brackets.
+_CUT = r"""(?=["'])|(?<=[=:(){}\[\]<>,;@&?])(?=[^=>])"""
+#: A credential name with its sign, and the user name of a URL with its colon.
+_NAME = rf"""(?i)(?!authors?\b)(?:{CREDENTIAL_WORDS})[\w.-]{{0,40}}["'\]]*\s*(?:=>|[:=]+)"""
+_USER = r"//[^/:@\s]{0,100}:"
+
 _FEATURES = ("length", "digits", "uppers", "changes", "symbols", "covered", "test_path", "credential", "harmless", "assigned", "quoted")
 
 
 def candidates(docs: DataFrame, *, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """Rows (id, path, word, before, after, raw, value): long strings with a digit, and the words around them.
+    """Rows (id, path, word, before, after, raw, value): strings that may be secrets, and the text around them.
 
-    ``word`` counts blank-separated words from 0.  Null texts have none.
+    ``word`` counts blank-separated words from 0; one word can hold several values.
+    ``before`` ends with what stands before the value in its own word.  Null texts have none.
     """
     words = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.split(text_col, r"\s+").alias("words"))
 
     def around(word: Column, i: Column) -> Column:
-        found = (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]")
         before = F.array_join(F.slice("words", F.greatest(i - 1, F.lit(1)), F.least(i, F.lit(2))), " ")
-        return F.when(found, F.struct(i.alias("word"), before.alias("before"), F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"), word.alias("raw")))
+        long = (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]")
+        inside = word.rlike("[=:]") & (word.rlike(_NAME) | word.rlike(_USER))
+        named = F.get("words", i - 1).rlike("[=:>]$") & before.rlike(f"{_NAME}$")
+        return F.when(long | inside | named, F.struct(i.alias("word"), before.alias("near"), F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"), F.split(word, _CUT).alias("parts")))
+
+    def value_at(part: Column, j: Column) -> Column:
+        own = F.array_join(F.slice("parts", F.greatest(j - 3, F.lit(1)), F.least(j, F.lit(4))), "")
+        return F.struct(F.when(j == 0, F.col("near")).otherwise(F.concat("near", F.lit(" "), own)).alias("before"), part.alias("part"), F.array_join(F.slice("parts", j + 1, F.lit(20)), "").alias("rest"))
 
     found = words.select("id", "path", F.explode(F.array_compact(F.transform("words", around))).alias("c")).select("id", "path", "c.*")
-    return found.withColumn("value", F.regexp_replace("raw", _EDGES, "")).filter(F.col("value").rlike(rf"^[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}$"))
+    found = found.select("id", "path", "word", "after", F.explode(F.transform("parts", value_at)).alias("v")).select("id", "path", "word", "v.before", "after", "v.part", "v.rest")
+    plain = F.regexp_replace("part", _EDGES, "")
+    plain = F.when(plain.rlike(rf"^[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}$") & plain.rlike("[0-9]"), plain)
+    quoted = F.regexp_extract("rest", r"""^(["'])(.*?)(?:\1|$)""", 2)
+    bare = F.regexp_replace(F.regexp_extract("rest", r"""^[^"',;&]+""", 0), r"[)}\]>.]+$", "")
+    long_enough = lambda value: F.when((F.length(value) >= MIN_NAMED_LENGTH) & ~value.rlike("(?i)^(bearer|basic|digest)$"), value)
+    named = F.coalesce(long_enough(quoted), F.when(F.length("part") == F.length("rest"), plain), long_enough(bare))
+    password = F.regexp_extract("rest", r"""^([^/\s"']+)@""", 1)
+    value = F.when(F.col("before").rlike(f"{_NAME}$"), named).when(F.col("before").rlike(f"{_USER}$") & (password != ""), password).otherwise(plain)
+    return found.select("id", "path", "word", "before", "after", F.col("part").alias("raw"), value.alias("value")).filter("value is not null")
 
 
 def common_words(found: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
@@ -71,7 +96,7 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "symbols": share("+/_.=-"),
         "covered": 1 - F.length(F.regexp_replace(F.lower(value), words, "")) / F.length(value),
         "test_path": flag(F.lower("path").rlike(TEST_PATHS)),
-        "credential": flag(before.rlike(CREDENTIAL_WORDS)),
+        "credential": flag(before.rlike(f"{CREDENTIAL_WORDS}|{_USER}$")),
         "harmless": flag(before.rlike(HARMLESS_WORDS)),
         "assigned": flag(before.rlike("[=:]$")),
         "quoted": flag(F.col("raw").rlike("^[\"']")),

@@ -256,6 +256,25 @@ def test_secret_scan(spark):
     assert all(r.is_secret for r in secrets.scan_secrets(found, labelled.limit(0)).collect())
 
 
+def test_secrets_inside_words(spark):
+    """Credentials are made up."""
+    key = hashlib.sha1(b"made up").hexdigest()
+    cases = {
+        f'token="{key}"': [("token=", key)],
+        f'{{"user":"bob","api_key":"{key}","password":"p@ss:w,rd!"}}': [('"api_key":', key), ('"password":', "p@ss:w,rd!")],
+        f"key:{key}": [("key:", key)],
+        "see https://bob:hunter-two!@host.example/x": [("//bob:", "hunter-two!")],
+        "password: correct!horse": [("password:", "correct!horse")],
+        f"http://host.example/?token={key}&page=2": [("token=", key)],
+        f"token = {key}.": [("token =", key)],
+        "author: somebody http://host.example:8080/ at 10:30": [],
+    }
+    found = secrets.candidates(table(spark, list(cases)), id_col="doc_id", text_col="text", path_col="source").collect()
+    for i, want in enumerate(cases.values()):
+        got = [(r.before, r.value) for r in found if r.id == i]
+        assert [v for _, v in got] == [v for _, v in want] and all(b.endswith(name) for (b, _), (name, _) in zip(got, want, strict=True)), got
+
+
 def test_empty_tables(spark, model_path):
     docs = table(spark, [])
     benchmark = spark.createDataFrame([], "item_id string, text string")
