@@ -15,6 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.lines import BROADCAST_ROWS
 from tessera.session import materialize
 
 #: Labelled URLs that the trees are trained on at most, chosen by hash.
@@ -80,14 +81,11 @@ def _entropy(text: Column) -> Column:
     return F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda total, c: total - share(c) * F.log2(share(c)))
 
 
-def with_features(urls: DataFrame, url: Column, suffixes: dict[str, float], usual: float) -> DataFrame:
-    """``urls`` with the features of the trees.  A null URL counts as empty."""
+def with_features(urls: DataFrame, url: Column, suffixes: DataFrame, usual: float) -> DataFrame:
+    """``urls`` with the features of the trees.  A null URL counts as empty, and an unknown suffix as usual."""
     url = F.coalesce(url, F.lit(""))
     host, path = host_of(url), path_of(url)
     count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    blocked = F.lit(usual)
-    for suffix, share in suffixes.items():
-        blocked = F.when(suffix_of(host) == suffix, F.lit(share)).otherwise(blocked)
     features = {
         "length": F.length(url).cast("double"),
         "host_length": F.length(host).cast("double"),
@@ -98,20 +96,21 @@ def with_features(urls: DataFrame, url: Column, suffixes: dict[str, float], usua
         "hyphens": count(host, "-"),
         "entropy": _entropy(host),
         "parameters": count(url, r"[?&][^=&#]+="),
-        "suffix_blocked": blocked,
+        "suffix_blocked": F.coalesce("_share", F.lit(usual)),
     }
-    return urls.withColumns(features)
+    joined = urls.withColumn("_suffix", suffix_of(host)).join(suffixes, "_suffix", "left")
+    return joined.withColumns(features).drop("_suffix", "_share")
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Fitted trees, and the smoothed share of blocked URLs of frequent suffixes.
+    """Fitted trees, and the smoothed share of blocked URLs of each suffix (``_suffix``, ``_share``).
 
     Without labelled URLs of both kinds there are no trees, and all URLs get the verdict of the known kind (else ``allow``).
     """
 
     trees: PipelineModel | None
-    suffixes: dict[str, float]
+    suffixes: DataFrame | None
     usual: float
 
     def score(self, urls: DataFrame, url_col: str) -> DataFrame:
@@ -123,12 +122,14 @@ class UrlModel:
 
 def train(labelled: DataFrame) -> UrlModel:
     """Fit on rows (url, label), label 1.0 for URLs to block."""
-    rows = materialize(labelled.select("url", F.col("label").cast("double").alias("label")).dropna().orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS).coalesce(2))
+    labelled = labelled.select("url", F.col("label").cast("double").alias("label")).dropna()
+    rows = materialize(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS).coalesce(2))
     usual = rows.agg(F.coalesce(F.avg("label"), F.lit(0.0))).first()[0]
     if not 0 < usual < 1:
-        return UrlModel(None, {}, usual)
-    shares = rows.groupBy(suffix_of(host_of(F.col("url"))).alias("suffix")).agg(F.sum("label").alias("blocked"), F.count("*").alias("n")).orderBy(F.desc("n"), "suffix").limit(50).collect()
-    suffixes = {r.suffix: (r.blocked + SMOOTHING * usual) / (r.n + SMOOTHING) for r in shares}
+        return UrlModel(None, None, usual)
+    share = (F.sum("label") + SMOOTHING * usual) / (F.count("*") + SMOOTHING)
+    suffixes = materialize(labelled.groupBy(suffix_of(host_of(F.col("url"))).alias("_suffix")).agg(share.alias("_share")))
+    suffixes = F.broadcast(suffixes) if suffixes.count() <= BROADCAST_ROWS else suffixes
     trees = GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, seed=SEED, featuresCol="features", labelCol="label")
     fitted = Pipeline(stages=[VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), trees]).fit(materialize(with_features(rows, F.col("url"), suffixes, usual)))
     return UrlModel(fitted, suffixes, usual)

@@ -244,6 +244,16 @@ def test_url_rules_and_trees(spark):
     assert urls.judge_urls(pages, labelled.limit(0)).filter("rule is null and verdict = 'allow'").count() == len(every) - 4
 
 
+def test_every_labelled_suffix_counts(spark):
+    """Only the suffix tells which of these URLs are blocked."""
+    rng = random.Random(1)
+    blocked = {f"s{i}.example": float(rng.random() < 0.5) for i in range(10, 90)}
+    labelled = spark.createDataFrame([(f"http://www.{s}/page/{n}", b) for s, b in blocked.items() for n in range(10)], "url string, label double")
+    pages = spark.createDataFrame([(i, f"http://www.{s}/page/x") for i, s in enumerate(blocked)], "page_id long, url string")
+    got = {r.host.removeprefix("www."): float(r.verdict == "block") for r in urls.judge_urls(pages, labelled).collect()}
+    assert got == blocked
+
+
 def test_secret_scan(spark):
     """Credentials are made up."""
     digests = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(80)]
