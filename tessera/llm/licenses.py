@@ -47,8 +47,8 @@ TAG = "spdx license identifier"
 #: Labels that a corpus may use without further terms than naming the source.
 ACCEPTED = frozenset({"apache", "cc-by", "mit", "bsd", "isc", "bsl", "cc0"})
 
-_EXPRESSION = re.compile(rb"spdx-license-identifier\s*:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*")
+_EXPRESSION = re.compile(rb"spdx-license-identifier\s*:[ \t]*([^\r\n]*?)(?=[\r\n]|\Z|spdx-license-identifier)", re.IGNORECASE)
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?")
 _BINDING = {"or": 1, "and": 2, "with": 3}
 #: Licence families whose identifiers only differ in version, longest first.
 _FAMILIES = ("cc-by-nc", "cc-by-sa", "cc-by-nd", "cc-by", "cc0", "apache", "agpl", "lgpl", "gpl", "mpl", "epl", "bsl", "bsd", "isc", "mit")
@@ -60,6 +60,21 @@ def family(identifier: str) -> str:
     return next((f for f in _FAMILIES if name == f or name.startswith((f"{f}-", f"{f}+"))), name)
 
 
+def leading_expression(text: str) -> str:
+    """The licence expression that a text starts with, up to the first token or sign that cannot continue it."""
+    start, end, operand, depth = None, 0, False, 0
+    for match in _TOKEN.finditer(text):
+        token = match[0].lower()
+        closes = token == ")"
+        fits = operand and (depth > 0 or not closes) if closes or token in _BINDING else not operand
+        if not fits or start is not None and text[end : match.start()].strip(" \t\"'`"):
+            break
+        start, end = match.start() if start is None else start, match.end()
+        depth += (token == "(") - closes
+        operand = closes or token != "(" and token not in _BINDING
+    return text[start or 0 : end]
+
+
 def postfix(expression: str) -> list[str]:
     """Licence expression in postfix order, by operator precedence; raises ValueError if it is malformed."""
     out, waiting, operand = [], [], False
@@ -135,7 +150,7 @@ def scan(text: bytes | None) -> dict:
         more |= {MORE_PHRASES[phrase]} if phrase in MORE_PHRASES else set()
     labels, accepted, read = base | more, [(base | more) <= ACCEPTED] if base | more else [], []
     for match in _EXPRESSION.findall(text) if tagged else []:
-        expression = re.sub(r"\s*(\*/|-->|#+|\*+)\s*$", "", match.decode(errors="replace")).strip()
+        expression = leading_expression(match.decode(errors="replace"))
         try:
             named, fits = evaluate(expression)
         except ValueError:

@@ -129,6 +129,11 @@ def test_license_expressions():
             licenses.evaluate(broken)
 
 
+def test_license_tags_in_texts_without_line_breaks():
+    found = licenses.scan(b"SPDX-License-Identifier: MIT This file is free. SPDX-License-Identifier: (Apache-2.0 OR ISC). Or ask us")
+    assert (found["expressions"], found["labels"], found["accepted"]) == (["MIT", "(Apache-2.0 OR ISC)"], "apache,isc,mit", True)
+
+
 def test_license_scan(spark):
     texts = ["Under the MIT\nLicense. mit license; CC-BY-NC 4.0", "# SPDX-License-Identifier: (GPL-2.0 OR Foo-1.0)", "limit license", None, "", "SPDX-License-Identifier: OR"]
     rows = {r.doc_id: r for r in licenses.scan_licenses(table(spark, texts)).collect()}
