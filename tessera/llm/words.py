@@ -7,7 +7,7 @@ bytes alone, computed for all words of a text at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +64,15 @@ def spans(data: np.ndarray, is_word: np.ndarray = BLANK_SEPARATED) -> tuple[np.n
     return edges[::2], edges[1::2]
 
 
+def substring_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """For an array of bytes, the function from starts and ends to hashes of what lies between; equal bytes have equal hashes."""
+    n = len(data)
+    up, down = (_POWERS, _INVERSES) if n < PIECE_BYTES else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
+    return lambda start, end: mix((sums[end] - sums[start]) * down[start])
+
+
 def _pieces(text: bytes) -> Iterator[bytes]:
     """Cut a long text at blanks; a single word longer than a piece stays whole."""
     at = 0
