@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.llm.words import spans, utf8, word_bytes
 from tessera.session import materialize, ship_package, table_path
 
@@ -84,7 +85,8 @@ def _scan(index):
         kind = pa.struct([("n_words", pa.int64()), ("starts", pa.list_(pa.int64())), ("ends", pa.list_(pa.int64())), ("items", pa.list_(pa.string()))])
         return pa.array(rows, kind)
 
-    return F.arrow_udf(convert, _HITS)
+    # Filters on the hits must not be moved below what computes the text.
+    return F.arrow_udf(convert, _HITS).asNondeterministic()
 
 
 def with_hits(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW, block_chars: int = BLOCK_CHARS, hits_col: str = "_hits") -> DataFrame:
@@ -134,14 +136,16 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, *, remove: str = "docum
 
     ``remove="documents"`` drops documents in which at least a twentieth of the
     words is hit and leaves all others unchanged; ``remove="spans"`` keeps every
-    document and cuts the hit words out of its text.  Null texts have no hits.
+    document and cuts the hit words out of its text.  Null and empty texts have no hits, so they stay.  Rows that
+    repeat an id are judged each by its own text.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    found = with_hits(docs, benchmark, text_col=text_col, **options)
+    hits = free_name(docs, "_hits")
+    found = with_hits(docs, benchmark, text_col=text_col, hits_col=hits, **options)
     if remove == "documents":
-        return found.filter(~is_contaminated(F.col("_hits"))).drop("_hits")
-    return found.withColumn(text_col, F.arrow_udf(_cut, "string")(F.col(text_col), F.col("_hits"))).drop("_hits")
+        return found.filter(~is_contaminated(F.col(hits))).drop(hits)
+    return found.withColumn(text_col, F.arrow_udf(_cut, "string")(F.col(text_col), F.col(hits))).drop(hits)
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,9 @@ def with_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "tex
         lang, score, rejected = model.predict(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score), pa.array(rejected)], ["lang_pred", "score", "rejected"])
 
-    return docs.withColumn(language_col, F.arrow_udf(convert, "struct<lang_pred: string, score: double, rejected: boolean>")(F.col(text_col)))
+    # Filters on the language must not be moved below what computes the text.
+    found = F.arrow_udf(convert, "struct<lang_pred: string, score: double, rejected: boolean>").asNondeterministic()
+    return docs.withColumn(language_col, found(F.col(text_col)))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,7 +186,8 @@ def with_quality(docs: DataFrame, *, text_col: str = "text", lang_col: str = "la
     def convert(texts: pa.Array) -> pa.Array:
         return pa.array([judge(text, references, limits) for text in utf8(texts)], kind)
 
-    return docs.withColumn(quality_col, F.arrow_udf(convert, _VERDICT)(F.col(text_col)))
+    # Filters on the verdict must not be moved below what computes the text.
+    return docs.withColumn(quality_col, F.arrow_udf(convert, _VERDICT).asNondeterministic()(F.col(text_col)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

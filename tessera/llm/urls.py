@@ -15,11 +15,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.lines import BROADCAST_ROWS
 from tessera.session import materialize
 
 #: Labelled URLs that the trees are trained on at most, chosen by hash.
 TRAINING_ROWS = 10_000
+#: Size of a table of suffixes that is sent to all tasks; a larger one is joined by a shuffle.
+BROADCAST_BYTES = 16_000_000
 ROUNDS = 15
 DEPTH = 4
 SEED = 5
@@ -129,7 +130,8 @@ def train(labelled: DataFrame) -> UrlModel:
         return UrlModel(None, None, usual)
     share = (F.sum("label") + SMOOTHING * usual) / (F.count("*") + SMOOTHING)
     suffixes = materialize(labelled.groupBy(suffix_of(host_of(F.col("url"))).alias("_suffix")).agg(share.alias("_share")))
-    suffixes = F.broadcast(suffixes) if suffixes.count() <= BROADCAST_ROWS else suffixes
+    size = suffixes.agg(F.sum(F.octet_length("_suffix") + 16)).first()[0]
+    suffixes = F.broadcast(suffixes) if size <= BROADCAST_BYTES else suffixes
     trees = GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, seed=SEED, featuresCol="features", labelCol="label")
     fitted = Pipeline(stages=[VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), trees]).fit(materialize(with_features(rows, F.col("url"), suffixes, usual)))
     return UrlModel(fitted, suffixes, usual)

@@ -45,3 +45,17 @@ def test_stages_of_an_empty_table(spark, scratch):
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, scratch).count() == 0
+
+
+def test_stages_take_any_further_columns(spark, scratch):
+    """Columns may have the names that operators give to their own, and rows may repeat an id."""
+    words = [" ".join(f"word{(i * 7 + j * j) % 97}x{i}" for j in range(80)) for i in range(6)]
+    own = "_doc string, _lines string, _hits string, _quality string, _removed string, dropped string"
+    rows = [(i, t, "en", "s", len(t), *"abcdef") for i, t in [*enumerate(words), (0, words[0])]]
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, {own}")
+    spark.createDataFrame([("q", words[5])], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, scratch)
+        assert sorted(kept.dtypes) == sorted(docs.dtypes), name
+        assert all(tuple(r[c] for c in own.replace(" string", "").split(", ")) == tuple("abcdef") for r in kept.collect()), name
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 0, 1, 2, 3, 4]
