@@ -14,13 +14,14 @@ the same text or another one.
    visits its common-prefix intervals, the inner ones first.  The segments of an
    interval go on equally to the right, and are told apart by what stands to the left.  Those that agree for
    long enough are a repeat, with all of its occurrences.
-4. An anchor with very many different segments is not sorted in one task: its runs are
-   counted by their hashes instead, which gives the same bytes.
+4. An anchor with very many different segments is not sorted in one task.  They are cut
+   into parts with longer anchors, most of which are equal again, until the groups are small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -36,6 +37,8 @@ LENGTH = 400
 ANCHOR = 64
 #: Different segments of an anchor that one task sorts.
 SORTED = 256
+#: Places in a part of a segment whose anchor has more.
+PART = 48
 #: Places looked at together; with the bytes of the last run, less than 2 ** 20.
 TOGETHER = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
@@ -201,7 +204,7 @@ def _repeated(length: int):
     """Map function: segments sorted by anchor to the repeated spans of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("anchor", "content", "lead", "bytes")), strict=True))
+        rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("anchor", "content", "n", "lead", "bytes")), strict=True))
         held: list[tuple[int, int, list[tuple[int, int]]]] = []
 
         def out() -> pa.RecordBatch:
@@ -209,8 +212,8 @@ def _repeated(length: int):
 
         for anchor, group in groupby(rows, key=lambda r: r[0]):
             own = list(group)
-            spans: list[list[tuple[int, int]]] = [[] for _ in own]
-            for repeat in maximal_repeats([(lead, text) for _, _, lead, text in own], length):
+            spans = [[(0, len(text))] if n > 1 else [] for _, _, n, _, text in own]
+            for repeat in maximal_repeats([(lead, text) for *_, lead, text in own], length):
                 for i, start, end in repeat:
                     spans[i].append((start, end))
             held += ((anchor, row[1], _union(s)) for row, s in zip(own, spans, strict=True) if s)
@@ -222,21 +225,31 @@ def _repeated(length: int):
     return run
 
 
-def _windows(length: int):
-    """Map function: segments to one row for each run in them, with its hash."""
+def _split(length: int, width: int):
+    """Map function: segments to parts that start at most ``width`` places apart, each with a longer anchor.
+
+    Parts end at equal distances from the old anchor in every segment.  The new one holds the bytes that all runs of such a part
+    have in common, so equal runs stay together.
+    """
+
+    def number(*values: bytes) -> int:
+        return int.from_bytes(blake2b(b"".join(values), digest_size=8).digest(), "little", signed=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                counts, hashes = [], [np.empty(0, np.uint64)]
-                for text in part.column("bytes").to_pylist():
-                    at = np.arange(len(text) - length + 1)
-                    counts.append(len(at))
-                    hashes.append(substring_hashes(np.frombuffer(text, dtype=np.uint8))(at, at + length))
-                keys = part.select(["anchor", "content", "n"]).take(pa.array(np.repeat(np.arange(len(counts)), counts)))
-                at = np.concatenate([np.arange(0), *(np.arange(c) for c in counts)])
-                yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(at, pa.int64()), pa.array(np.concatenate(hashes).view(np.int64))], ["anchor", "content", "n", "at", "run"])
+            rows = []
+            for anchor, content, n, lead, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "n", "lead", "bytes")), strict=True):
+                at, places = 0, len(text) - length + 1
+                while at < places:
+                    low = (lead - at) // width * width
+                    end = min(places, lead - low + 1)
+                    core = text[lead - low : lead - low - width + 1 + length]
+                    part, where = text[at : end + length - 1], (lead - at).to_bytes(4, "little")
+                    rows.append((anchor, content, at, number(core, anchor.to_bytes(8, "little", signed=True), low.to_bytes(4, "little")), number(part, where), n, lead - at, part))
+                    at = end
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "content", "at", "part_anchor", "part", "n", "lead", "bytes"])
 
     return run
 
@@ -248,26 +261,32 @@ def _stored(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def _segment_spans(docs: DataFrame, found: DataFrame, length: int, sorted_: int) -> DataFrame:
-    """Rows (anchor, content, spans) for anchors with several different segments; spans count from the start of the segment."""
+def _spans_of(texts: DataFrame, length: int, sorted_: int, width: int = PART) -> DataFrame:
+    """Rows (anchor, content, spans) for different segments (anchor, content, n, lead, bytes); spans count from their start."""
+    large = texts.groupBy("anchor").agg(F.count("*").alias("different")).filter(F.col("different") > sorted_).select("anchor")
+    small = texts.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    spans = small.mapInArrow(_repeated(length), "anchor long, content long, spans array<struct<from: long, to: long>>")
+    if large.isEmpty():
+        return spans
+    parts = texts.join(large, "anchor", "left_semi").mapInArrow(_split(length, width), "anchor long, content long, at long, part_anchor long, part long, n long, lead int, bytes binary")
+    parts = _stored(parts)
+    different = parts.groupBy(F.col("part_anchor").alias("anchor"), F.col("part").alias("content")).agg(F.sum("n").alias("n"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
+    known = _spans_of(_stored(different), length, sorted_, max(1, width // 8)).toDF("part_anchor", "part", "spans")
+    moved = F.transform("spans", lambda s: F.struct((s["from"] + F.col("at")).alias("from"), (s["to"] + F.col("at")).alias("to")))
+    whole = parts.select("anchor", "content", "at", "part_anchor", "part").join(known, ["part_anchor", "part"])
+    return spans.unionByName(whole.groupBy("anchor", "content").agg(F.flatten(F.collect_list(moved)).alias("spans")))
+
+
+def _texts(docs: DataFrame, found: DataFrame, length: int) -> DataFrame:
+    """The bytes of every different segment, read where it stands first."""
     place = F.min(F.struct("id", "version", "start")).alias("place")
     contents = found.groupBy("anchor", "content").agg(F.sum("copies").alias("n"), place, F.first("lead").alias("lead"), F.first("places").alias("places"))
-    contents = _stored(contents)
-    large = contents.groupBy("anchor").agg(F.count("*").alias("different")).filter(F.col("different") > sorted_)
-    contents = contents.join(large, "anchor", "left")
-    wanted = F.struct("anchor", "content", "n", "lead", "places", "place.start", F.col("different").isNotNull().alias("large"))
+    wanted = F.struct("anchor", "content", "n", "lead", "places", "place.start")
     wanted = contents.groupBy(F.col("place.id").alias("_id"), F.col("place.version").alias("_version")).agg(F.collect_list(wanted).alias("wanted"))
+    # Rows that are equal have equal bytes, and one of them is enough.
     texts = docs.join(wanted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
-    cut = lambda s: F.struct(*(s[c].alias(c) for c in ("anchor", "content", "n", "lead", "large")), F.substring(F.col("text").cast("binary"), (s["start"] + 1).cast("int"), s["places"] + length - 1).alias("bytes"))
-    texts = _stored(texts.select(F.explode(F.transform("wanted", cut)).alias("s")).select("s.*"))
-    small = texts.filter("not large").repartition("anchor").sortWithinPartitions("anchor")
-    spans = small.mapInArrow(_repeated(length), "anchor long, content long, spans array<struct<from: long, to: long>>")
-    if large.isEmpty():
-        return spans
-    runs = _stored(texts.filter("large").mapInArrow(_windows(length), "anchor long, content long, n long, at long, run long"))
-    often = runs.groupBy("anchor", "run").agg(F.sum("n").alias("times")).filter("times > 1").drop("times")
-    again = runs.join(often, ["anchor", "run"]).groupBy("anchor", "content").agg(F.collect_list(F.struct(F.col("at").alias("from"), (F.col("at") + length).alias("to"))).alias("spans"))
-    return spans.unionByName(again)
+    cut = lambda s: F.struct(*(s[c].alias(c) for c in ("anchor", "content", "n", "lead")), F.substring(F.col("text").cast("binary"), (s["start"] + 1).cast("int"), s["places"] + length - 1).alias("bytes"))
+    return _stored(texts.select(F.explode(F.transform("wanted", cut)).alias("s")).select("s.*"))
 
 
 def _repeated_spans(docs: DataFrame, length: int, sorted_: int) -> DataFrame:
@@ -277,14 +296,12 @@ def _repeated_spans(docs: DataFrame, length: int, sorted_: int) -> DataFrame:
     anchors = every.groupBy("anchor").agg(F.sum("copies").alias("n"), (F.min("content") < F.max("content")).alias("differ")).filter("n > 1").drop("n")
     found = _stored(every.join(anchors, "anchor"))
     whole = F.array(F.struct(F.lit(0).cast("long").alias("from"), (F.col("places").cast("long") * F.col("copies") + length - 1).alias("to")))
-    equal = found.filter("not differ").withColumn("spans", whole)
     differ = found.filter("differ")
-    often = differ.groupBy("anchor", "content").agg(F.sum("copies").alias("n")).filter("n > 1").drop("n").withColumn("often", F.lit(True))
-    known = _segment_spans(docs, differ, length, sorted_).join(often, ["anchor", "content"], "full")
-    differ = differ.join(known, ["anchor", "content"]).withColumn("spans", F.when(F.col("often"), whole).otherwise(F.col("spans")))
-    spans = equal.select("id", "version", "start", "spans").unionByName(differ.select("id", "version", "start", "spans"))
-    spans = spans.select("id", "version", F.explode("spans").alias("s"), "start").select("id", "version", F.struct((F.col("start") + F.col("s.from")).alias("from"), (F.col("start") + F.col("s.to")).alias("to")).alias("s"))
-    return spans.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list("s").alias("spans"))
+    known = _spans_of(_texts(docs, differ, length), length, sorted_)
+    differ = differ.join(known, ["anchor", "content"]).withColumn("spans", F.when(F.col("copies") > 1, whole).otherwise(F.col("spans")))
+    spans = found.filter("not differ").withColumn("spans", whole).select("id", "version", "start", "spans").unionByName(differ.select("id", "version", "start", "spans"))
+    moved = F.transform("spans", lambda s: F.struct((s["from"] + F.col("start")).alias("from"), (s["to"] + F.col("start")).alias("to")))
+    return spans.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.flatten(F.collect_list(moved)).alias("spans"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
