@@ -31,11 +31,12 @@ SEED = 17
 #: A power of 2.
 VARIANTS = 8
 #: Words whose segmentations a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Characters of text whose new words are segmented together.
-TOGETHER = 2_000_000
-#: Longest word that is segmented together with others.
+TOGETHER = 1_000_000
+#: Longest word that is segmented together with others, and how many such words at a time.
 SHORT = 32
+WORDS = 8192
 MODEL = "piece_bpe_32k.model"
 
 _CHUNKS = re.compile(r" *[^ \n]+|\n| +")
@@ -185,8 +186,10 @@ class PieceCoder:
                 known[word] = np.array(self.segment(word, variant), dtype=np.int32).tobytes()
             else:
                 groups[size].append(word)
-        for group in filter(None, groups.values()):
-            known.update(zip(group, self.segment_together(group, variant), strict=True))
+        for group in groups.values():
+            for low in range(0, len(group), WORDS):
+                part = group[low : low + WORDS]
+                known.update(zip(part, self.segment_together(part, variant), strict=True))
         self.room -= len(words)
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
