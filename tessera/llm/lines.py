@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.columns import free_name
 from tessera.session import job_dir, materialize, table_path
 
 PERCENT = 90
 #: Hashed bins in which word frequencies are counted; a power of 2.  So many fit Spark's fast aggregation map.
 BINS = 1 << 16
 _GROUP = 512
-#: Rows of a table of line numbers that are sent to all tasks; a longer one is joined by a shuffle.
-BROADCAST_ROWS = 500_000
+#: Numbers in a table of lines that is sent to all tasks, about 16 MB; a longer one is joined by a shuffle.
+BROADCAST_NUMBERS = 1_000_000
 _LOW = (1 << 57) - 1
 
 
@@ -39,9 +40,9 @@ def _words(line: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(line, " "), ""))
 
 
-def _sent(table: DataFrame) -> DataFrame:
-    """A materialized table, marked for broadcast if it is small."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _sent(table: DataFrame, numbers: str = "2") -> DataFrame:
+    """A materialized table, marked for broadcast if it is small; ``numbers`` says how many a row holds."""
+    return F.broadcast(table) if (table.agg(F.sum(F.expr(numbers))).first()[0] or 0) <= BROADCAST_NUMBERS else table
 
 
 def _stored(table: DataFrame) -> DataFrame:
@@ -81,7 +82,8 @@ def _lines(docs: DataFrame, percent: int) -> DataFrame:
     classes = _rarity(docs)
 
     def ranked(word: Column) -> Column:
-        rarity = F.get(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int"))
+        # An array that can't hold nulls is sorted as plain numbers.
+        rarity = F.coalesce(F.get(classes, word.bitwiseAND(F.lit(BINS - 1)).cast("int")), F.lit(0).cast("long"))
         return rarity.bitwiseOR(word.bitwiseAND(F.lit(_LOW)))
 
     split = docs.select("doc", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line", "content")).filter("content <> ''")
@@ -112,7 +114,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     pairs = materialize(pairs)
     wanted = pairs.select(F.explode(F.array("x", "y")).alias("at")).distinct()
     wanted = materialize(wanted.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.line").alias("lines")))
-    texts = docs.join(_sent(wanted), "doc").select("doc", F.split(_plain(F.col("text")), "\n").alias("all"), "lines")
+    texts = docs.join(_sent(wanted, "1 + size(lines)"), "doc").select("doc", F.split(_plain(F.col("text")), "\n").alias("all"), "lines")
     words = materialize(texts.select("doc", F.explode(F.transform("lines", lambda i: F.struct(i.alias("line"), F.get("all", i).alias("content")))).alias("l")).select(F.struct("doc", "l.line").alias("at"), _words(F.col("l.content")).alias("words")))
     both = pairs.join(words.select(F.col("at").alias("x"), F.col("words").alias("a")), "x").join(words.select(F.col("at").alias("y"), F.col("words").alias("b")), "y")
     common = F.size(F.array_intersect("a", "b"))
@@ -149,15 +151,18 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 def dedup_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "_removed", **options) -> DataFrame:
     """``docs`` without repeated lines in their texts, and with the number of lines removed.
 
-    All rows stay, even if no line is left.  Other lines keep their order and content.
+    All rows stay, even if no line is left.  Other lines keep their order and content.  Null and empty texts, and rows
+    without an id, stay as they are.  Rows that repeat an id lose the same lines.
     """
-    found = _sent(materialize(repeated_lines(docs, id_col=id_col, text_col=text_col, **options).select(F.col("doc").alias("_doc"), F.col("lines").alias("_lines"))))
+    doc, lines = free_name(docs, "_doc"), free_name(docs, "_lines")
+    found = materialize(repeated_lines(docs, id_col=id_col, text_col=text_col, **options).select(F.col("doc").alias(doc), F.col("lines").alias(lines)))
+    found = _sent(found, f"1 + size({lines})")
     # Hashed, as a text can have very many repeated lines.
-    numbers = lambda split: F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_lines")
+    numbers = lambda split: F.array_except(F.sequence(F.lit(0), F.size(split) - 1), lines)
     kept = F.transform(F.array(F.split(text_col, "\n")), lambda split: F.array_join(F.transform(numbers(split), lambda i: F.get(split, i)), "\n"))[0]
-    joined = docs.join(found, docs[id_col] == found["_doc"], "left")
-    changed = joined.withColumn(text_col, F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(kept))
-    return changed.withColumn(removed_col, F.coalesce(F.size("_lines"), F.lit(0))).drop("_doc", "_lines")
+    joined = docs.join(found, docs[id_col] == found[doc], "left")
+    changed = joined.withColumn(text_col, F.when(F.col(lines).isNull(), F.col(text_col)).otherwise(kept))
+    return changed.withColumn(removed_col, F.coalesce(F.size(lines), F.lit(0))).drop(doc, lines)
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
