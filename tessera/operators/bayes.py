@@ -64,3 +64,22 @@ def predict_naive_bayes(model: NaiveBayesModel, features: str = "features") -> C
         best_label = F.when(better, F.lit(lab)).otherwise(best_label)
         best_score = F.when(better, sc).otherwise(best_score)
     return best_label
+
+
+def categorical_predictions(df: DataFrame, category: str, categories: int, label: str = "label", smoothing: float = 1.0) -> DataFrame:
+    """(category, prediction) by the same model on the one-hot vectors of a category, from counts alone.
+
+    A row of class c has one feature, so S_c is the number of its rows and S_cj that of its rows in category j.
+    """
+    counts = df.groupBy(category, F.col(label).cast("double").alias("_label")).agg(F.count("*").alias("_n"))
+    classes = sorted((r["_label"], r["n"]) for r in counts.groupBy("_label").agg(F.sum("_n").alias("n")).collect())
+    total = sum(n for _, n in classes)
+
+    def score(value: float, n: int) -> Column:
+        here = F.sum(F.when(F.col("_label") == value, F.col("_n")).otherwise(0))
+        prior = math.log((n + smoothing) / (total + len(classes) * smoothing))
+        return F.lit(prior) + F.log((here + smoothing) / (n + categories * smoothing))
+
+    # Ties go to the smaller label.
+    best = F.max(F.lit(None)) if not classes else F.greatest(*(F.struct(score(c, n), F.lit(-c)) for c, n in classes), F.struct(F.lit(float("-inf")), F.lit(0.0)))["col2"] * -1
+    return counts.groupBy(category).agg(best.cast("double").alias("prediction"))

@@ -148,6 +148,29 @@ def exact_decomposition(df: DataFrame, k: int = 10, features: str = "features")
     return Decomposition(n, mean, values, _orient(vt[: min(k, rank)].T))
 
 
+def covariance_components(df: DataFrame, k: int = 10, features: str = "features") -> np.ndarray:
+    """Top-k principal components as eigenvectors of the summed covariance matrix.
+
+    A second way to what ``exact_decomposition`` finds by QR factors, for checks of one against the other.
+    """
+    n, mean = mean_vector(df, features)
+    d = len(mean)
+    if n == 0:
+        return np.zeros((0, 0))
+
+    def partial(batches):
+        total = np.zeros((d, d))
+        for b in batches:
+            if b.num_rows:
+                x = _matrix(b, features, d) - mean
+                total += x.T @ x
+        yield _emit_rows(total)
+
+    values, vectors = np.linalg.eigh(_summed_rows(df.select(features), partial, d) / n)
+    rank = int(np.sum(values > RANK_TOLERANCE * values[-1]))
+    return _orient(vectors[:, ::-1][:, : min(k, rank)])
+
+
 def randomized_decomposition(
     df: DataFrame,
     k: int = 10,

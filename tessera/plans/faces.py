@@ -63,8 +63,12 @@ def _grid(spark: SparkSession, matrix: np.ndarray, row_name: str) -> DataFrame:
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(pixel, component, value) for the top ten components."""
-    return _grid(spark, basis(spark, data_dir).components, "pixel")
+    """(pixel, component, value) for the top ten eigenvectors of the covariance.
+
+    They are found apart from the singular value decomposition, so that ``components_vs_v_check`` compares two results.
+    """
+    build = lambda: _grid(spark, decompose.covariance_components(pixels(spark, data_dir), K), "pixel")
+    return reuse(spark, ("face_components", data_dir), build)
 
 
 def face_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,11 +221,13 @@ def eigenface_decomposition(spark: SparkSession, data_dir: str, out_dir: str | N
     b = basis(spark, data_dir)
     n, k = b.n, b.k
     m = min(SPECTRUM, n, WIDTH)
+    left = svd_factors(spark, data_dir).filter(F.col("part") == "u")
+    u = left.agg(F.count_distinct("row").alias("rows"), F.count_distinct("component").alias("cols")).first()
     shapes = [
         ("pixels", n, WIDTH),
         ("components", WIDTH, k),
         ("projection", face_projection(spark, data_dir).select("photo_id").distinct().count(), k),
-        ("u", n, k),
+        ("u", u["rows"], u["cols"]),
         ("s", 1, k),
         ("v", WIDTH, k),
         ("s300", 1, m),

@@ -174,9 +174,7 @@ def category_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None
     index.write.mode("overwrite").parquet(f"{out_dir}/category_index")
     index = spark.read.parquet(f"{out_dir}/category_index")
     k = int(index.count())
-    encoded = features.one_hot(parsed.join(index, "category"), "idx", k, out="features")
-    model = bayes.fit_naive_bayes(encoded, k)
-    scored = encoded.select("label", bayes.predict_naive_bayes(model).alias("prediction"))
+    scored = parsed.select("label", "category").join(bayes.categorical_predictions(parsed, "category", k), "category")
     out = metrics.prediction_metrics(scored)
     return out.select(F.lit(k).alias("categories"), "accuracy", "pr_area", "roc_area")
 

@@ -10,13 +10,15 @@ from tessera.functions.vectors import cosine, dot
 from tessera.operators import factorization as fz
 from tessera.operators import metrics, similarity, splits
 from tessera.plans.ratings import current_ratings, title_dictionary
-from tessera.session import job_dir, reuse
+from tessera.session import job_dir, materialize, reuse
 from tessera.sources.tables import read_table
 
 SEED = 42
 SWEEP_REGS = [0.05, 0.01, 0.005, 0.001]
 FOLDS = 5
 ORDER = ["rated_ts", "user_id", "item_id"]
+#: First and last place among a user's ratings, and the most test rows overall.
+CAPPED_HOLDOUTS = {"a": (1, 10, 100_000), "b": (11, 20, 100_000), "c": (1, 10, 1000), "d": (3, 3, 0)}
 
 
 def factors(spark: SparkSession, data_dir: str, reg: float = 0.01, seed: int = SEED, rank: int = fz.RANK, iterations: int = 10) -> DataFrame:
@@ -223,6 +225,24 @@ def rating_user_holdout_files(spark: SparkSession, data_dir: str, out_dir: str |
     return sets
 
 
+def rating_holdout_capped(spark: SparkSession, data_dir: str, out_dir: str | None = None, holdouts: dict[str, tuple[int, int, int]] = CAPPED_HOLDOUTS) -> DataFrame:
+    """Test rows of holdouts given as (start, stop, max_test); writes base and test files for each.
+
+    A holdout takes each user's ratings from place ``start`` to ``stop``, oldest first, until it has ``max_test`` rows (0: no limit).
+    """
+    out_dir = out_dir or job_dir(spark, "rating_holdout_capped")
+    cur = current_ratings(spark, data_dir).select("user_id", "item_id", "rating", "rated_ts")
+    found = None
+    for name, (start, stop, most) in holdouts.items():
+        test = materialize(splits.holdout_per_user(cur, ["user_id", "item_id"], ORDER, start, stop, most))
+        base = cur.join(test, ["user_id", "item_id"], "left_anti").withColumn("split", F.lit("base"))
+        sets = base.unionByName(test.drop("position").withColumn("split", F.lit("test"))).withColumn("holdout", F.lit(name))
+        write_rating_files(sets, "holdout", f"{out_dir}/{name}")
+        test = test.select(F.lit(name).alias("holdout"), F.col("position").cast("long"), "user_id", "item_id", F.col("rating").cast("double"), "rated_ts")
+        found = test if found is None else found.unionByName(test)
+    return found
+
+
 def _fit_and_score(base: DataFrame, test: DataFrame, reg: float, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     f = fz.fit_factor_table(base, fz.RANK, 10, reg, seed)
     return fz.predict_pairs(f, base), fz.predict_pairs(f, test)
