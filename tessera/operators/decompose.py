@@ -21,6 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import ship_package
 
@@ -255,3 +256,18 @@ def project(df: DataFrame, mean: np.ndarray, components: np.ndarray, scale: np.n
             )
 
     return df.select(id_col, features).mapInArrow(run, f"{id_col} long, component int, value double")
+
+
+def rebuilding_error(df: DataFrame, mean: np.ndarray, components: np.ndarray, features: str = "features") -> DataFrame:
+    """``df`` with ``error`` in place of its vectors: the root mean square of what the components leave of x - mean."""
+    ship_package(df.sparkSession)
+    kept = [f for f in df.schema.fields if f.name != features]
+
+    def run(batches):
+        for b in batches:
+            x = _matrix(b, features, len(mean)) - mean if b.num_rows else np.zeros((0, len(mean)))
+            left = x - (x @ components) @ components.T if components.size else x
+            error = np.sqrt((left**2).sum(axis=1) / max(1, len(mean)))
+            yield pa.RecordBatch.from_arrays([*(b.column(f.name) for f in kept), pa.array(error)], [*(f.name for f in kept), "error"])
+
+    return df.mapInArrow(run, T.StructType([*kept, T.StructField("error", T.DoubleType())]))

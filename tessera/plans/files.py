@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import decompose
+from tessera.operators.ordering import positions
 from tessera.plans.recommend import rating_kfold_files
-from tessera.session import job_dir
+from tessera.session import job_dir, materialize
 from tessera.sources import bikes, catalog, faces, images, pages, text
 from tessera.sources.tables import BIKE_HOURS, LABELED_PAGES, read_table
 
@@ -69,3 +72,42 @@ def image_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     valid, bad = faces.split_photos(images.read_image_files(spark, f"{out_dir}/photos"))
     bad.write.parquet(f"{out_dir}/quarantine")
     return faces.pixel_vectors(valid.select("*", "image.height", "image.width"), keep=("photo_id", "subject", "height", "width"))
+
+
+def load_photos(files: DataFrame, out_dir: str) -> DataFrame:
+    """50 x 50 gray pixel vectors of the images among ``files`` (file_id, path, content), with size and subject.
+
+    The subject is the first folder of the path, empty if there is none.  Files that are no complete image go to quarantine.
+    """
+    photos = materialize(images.decode_files(files, f"{out_dir}/images").withColumn("subject", F.when(F.contains("path", F.lit("/")), F.substring_index("path", "/", 1)).otherwise("")))
+    valid = faces.valid_photo()
+    photos.filter(~valid).select("file_id", "path").write.parquet(f"{out_dir}/quarantine")
+    sized = photos.filter(valid).select("*", "image.height", "image.width")
+    return faces.pixel_vectors(sized, keep=("file_id", "path", "subject", "height", "width"))
+
+
+def load_photo_folder(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """The same for all files in a folder tree."""
+    return load_photos(images.read_files(spark, path), out_dir)
+
+
+def photo_archive_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pixel vectors of a photo archive that is kept as a table of files."""
+    return load_photos(read_table(spark, data_dir, "photo_files"), out_dir or job_dir(spark, "photo_archive"))
+
+
+def photo_archive_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Photos ranked by how badly the ten components of the archive rebuild them, in gray levels.
+
+    Also writes the mean image, the components and the projection of every photo.
+    """
+    out_dir = out_dir or job_dir(spark, "photo_outliers")
+    photos = materialize(photo_archive_load(spark, data_dir, out_dir))
+    found = decompose.exact_decomposition(photos, 10)
+    spark.createDataFrame([(i, float(m)) for i, m in enumerate(found.mean)], "pixel int, mean double").write.parquet(f"{out_dir}/mean")
+    cells = [(i, j, float(v)) for (i, j), v in np.ndenumerate(found.components)]
+    spark.createDataFrame(cells, "pixel int, component int, value double").write.parquet(f"{out_dir}/components")
+    decompose.project(photos, found.mean, found.components, id_col="file_id").write.parquet(f"{out_dir}/projections")
+    errors = decompose.rebuilding_error(photos.select("file_id", "subject", "features"), found.mean, found.components)
+    ranked = positions(errors, [F.desc("error"), "file_id"], name="rank")
+    return ranked.select("file_id", "subject", "error", F.col("rank").cast("long"))

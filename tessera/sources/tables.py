@@ -97,6 +97,8 @@ FACE_PHOTOS = T.StructType(
     ]
 )
 
+PHOTO_FILES = T.StructType([T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
+
 FILM_FACTORS = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("features", T.ArrayType(T.DoubleType()))])
 
 SCHEMAS = {
@@ -107,6 +109,7 @@ SCHEMAS = {
     "labeled_pages": LABELED_PAGES,
     "bike_hours": BIKE_HOURS,
     "face_photos": FACE_PHOTOS,
+    "photo_files": PHOTO_FILES,
     "film_factors": FILM_FACTORS,
 }
 
