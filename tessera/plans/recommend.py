@@ -117,7 +117,7 @@ def similar_items_report(spark: SparkSession, data_dir: str, item: int = 50, k:
 def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k films by predicted rating for every user with factors."""
     f = factors(spark, data_dir)
-    top = similarity.top_k_neighbours(fz.side(f, "user"), fz.side(f, "item"), k, "dot")
+    top = similarity.top_k_products(fz.side(f, "user"), fz.side(f, "item"), k)
     return top.select(F.col("probe_id").alias("user_id"), "rank", F.col("cand_id").alias("item_id"), F.col("score"))
 
 
