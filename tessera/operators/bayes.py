@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot
+from tessera.session import materialize
 
 
 @dataclass
@@ -83,3 +84,16 @@ def categorical_predictions(df: DataFrame, category: str, categories: int, label
     # Ties go to the smaller label.
     best = F.max(F.lit(None)) if not classes else F.greatest(*(F.struct(score(c, n), F.lit(-c)) for c, n in classes), F.struct(F.lit(float("-inf")), F.lit(0.0)))["col2"] * -1
     return counts.groupBy(category).agg(best.cast("double").alias("prediction"))
+
+
+def word_weights(counts: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """The same model with one feature per word, for labels 0 and 1: word, log_likelihood_0 and log_likelihood_1.
+
+    ``counts`` has word, label and n, the occurrences of a word in one page.  The table has a row per
+    distinct word and stays distributed; only the totals reach the driver.
+    """
+    sums = [F.sum(F.when(F.col("label") == c, F.col("n")).otherwise(0)).alias(f"_s{c}") for c in (0, 1)]
+    words = materialize(counts.groupBy("word").agg(*sums))
+    total = words.agg(F.count("*").alias("d"), F.sum("_s0").alias("s0"), F.sum("_s1").alias("s1")).first()
+    likelihood = lambda c: F.log((F.col(f"_s{c}") + smoothing) / ((total[f"s{c}"] or 0) + total["d"] * smoothing))
+    return words.select("word", *[likelihood(c).alias(f"log_likelihood_{c}") for c in (0, 1)])

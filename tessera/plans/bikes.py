@@ -41,12 +41,11 @@ def _demand_features(train: DataFrame) -> dict[str, Column]:
     return columns | {f"{c}={v}": F.coalesce((F.col(c) == v).cast("double"), F.lit(0.0)) for c in bikes.CATEGORICAL for v in found[c]}
 
 
-def bike_demand_regression(spark: SparkSession, data_dir: str, reg: float = 0.01, out_dir: str | None = None) -> DataFrame:
-    """Error of a linear model of hourly rentals, on training and held-out hours.
+def _predicted_hours(spark: SparkSession, data_dir: str, reg: float, out_dir: str) -> DataFrame | None:
+    """Clean hours with their side and predicted rentals; the linear model is fitted on the training side.
 
-    Writes the intercept and weights, and the prediction for every held-out hour.
+    Writes the intercept and weights.  None without training hours.
     """
-    out_dir = out_dir or job_dir(spark, "bike_demand")
     hours = materialize(splits.hash_split(bike_hours_load(spark, data_dir, f"{out_dir}/load"), "instant", seed=123))
     train = hours.filter("side = 'train'")
     columns = _demand_features(train)
@@ -54,13 +53,40 @@ def bike_demand_regression(spark: SparkSession, data_dir: str, reg: float = 0.01
     # The solver divides the penalty by the label's deviation; multiplying by it first gives the penalty as stated.
     deviation = train.agg(F.stddev_pop("cnt")).first()[0]
     if deviation is None:
-        raise ValueError("no training hours")
+        return None
     solver = LinearRegression(featuresCol="x", labelCol="y", solver="normal", standardization=False, regParam=reg * deviation)
     model = solver.fit(train.select(x, F.col("cnt").cast("double").alias("y")))
     weights = [("intercept", float(model.intercept)), *zip(columns, map(float, model.coefficients))]
     spark.createDataFrame(weights, "feature string, weight double").write.mode("overwrite").parquet(f"{out_dir}/weights")
-    scored = model.setPredictionCol("predicted").transform(hours.select("instant", "side", "cnt", x))
+    return model.setPredictionCol("predicted").transform(hours.select("instant", "dteday", "side", "cnt", x)).drop("x")
+
+
+def bike_demand_regression(spark: SparkSession, data_dir: str, reg: float = 0.01, out_dir: str | None = None) -> DataFrame:
+    """Error of a linear model of hourly rentals, on training and held-out hours.
+
+    Writes the intercept and weights, and the prediction for every held-out hour.
+    """
+    out_dir = out_dir or job_dir(spark, "bike_demand")
+    scored = _predicted_hours(spark, data_dir, reg, out_dir)
+    if scored is None:
+        raise ValueError("no training hours")
     scored.filter("side = 'test'").select("instant", "cnt", "predicted").write.mode("overwrite").parquet(f"{out_dir}/predicted")
     error = F.col("predicted") - F.col("cnt")
     sums = scored.groupBy("side").agg(F.count("*").alias("rows"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae"), F.var_pop("cnt").alias("variance"))
     return sums.select("side", "rows", F.sqrt("mse").alias("rmse"), "mae", (1 - F.try_divide("mse", "variance")).alias("r2"))
+
+
+def bike_event_days(spark: SparkSession, data_dir: str, reg: float = 0.01, limit: float = 3.0, out_dir: str | None = None) -> DataFrame:
+    """Days whose rentals over all stations depart from what season, calendar and weather explain, such as storms or festivals.
+
+    ``z`` is the day's difference from the model in sample standard deviations over all days, and an event lies beyond
+    ``limit``.  It is null where days don't differ.  Inconsistent records are quarantined first; without training hours there are no rows.
+    """
+    scored = _predicted_hours(spark, data_dir, reg, out_dir or job_dir(spark, "bike_events"))
+    if scored is None:
+        return spark.createDataFrame([], "dteday date, hours long, rentals long, expected double, z double, is_event boolean")
+    days = materialize(scored.groupBy("dteday").agg(F.count("*").alias("hours"), F.sum("cnt").cast("long").alias("rentals"), F.sum("predicted").alias("expected")))
+    difference = F.col("rentals") - F.col("expected")
+    deviation = days.agg(F.stddev_samp(difference)).first()[0]
+    z = difference / F.lit(deviation or None).cast("double")
+    return days.withColumn("z", z).withColumn("is_event", F.coalesce(F.abs("z") > limit, F.lit(False)))

@@ -3,6 +3,8 @@ Bayes, trees and their quality metrics."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -207,3 +209,33 @@ def logistic_holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame
     )
     scored = _scored(scaled, ["side", "label"], "reg", [(r, linear.predict(s.weights)) for r, s in zip(HOLDOUT_REGS, models)])
     return metrics.prediction_metrics(scored, by=["reg", "side"]).select("reg", "side", "rows", "accuracy", "pr_area", "roc_area")
+
+
+def page_text_classification(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quality of naive Bayes on the words of the page text, on training and held-out pages.
+
+    Words are runs of letters, marks and digits, in lower case; those not seen in training are ignored.  Weights are summed as
+    decimals, so that the order of words can't change a score.  Writes both log likelihoods of every word,
+    and score and prediction of every held-out page.  Without training pages of both labels there are no rows.
+    """
+    out_dir = out_dir or job_dir(spark, "page_text_classification")
+    parsed, _ = pg.parse_pages(read_table(spark, data_dir, "labeled_pages"), keep=["boilerplate"])
+    words = F.regexp_extract_all(F.coalesce("boilerplate", F.lit("")), F.lit(r"([\p{L}\p{M}\p{Nd}]+)"), 1)
+    sided = splits.hash_split(parsed, "id", (0.6, 0.4), ("train", "test"), seed=123)
+    # Rows may repeat, so each gets a number; the checkpoint keeps it.
+    pages = materialize(sided.select(F.monotonically_increasing_id().alias("row"), "id", "side", "label", F.transform(words, F.lower).alias("words")))
+    train = {r["label"]: r["count"] for r in pages.filter("side = 'train'").groupBy("label").count().collect()}
+    if len(train) < 2:
+        return spark.createDataFrame([], "side string, rows long, accuracy double, pr_area double, roc_area double")
+    counts = pages.select("row", "side", "label", F.explode("words").alias("word")).groupBy("row", "side", "label", "word").agg(F.count("*").alias("n"))
+    bayes.word_weights(counts.filter("side = 'train'")).write.mode("overwrite").parquet(f"{out_dir}/words")
+    model = spark.read.parquet(f"{out_dir}/words")
+    weight = (F.col("log_likelihood_1") - F.col("log_likelihood_0")).cast("decimal(18,15)")
+    sums = counts.join(model, "word").groupBy("row").agg(F.sum(F.col("n").cast("decimal(12,0)") * weight).alias("sum"))
+    prior = F.lit(math.log((train[1.0] + 1) / (train[0.0] + 1))).cast("decimal(18,15)")
+    score = (F.coalesce("sum", F.lit(0).cast("decimal(38,15)")) + prior).cast("double")
+    scored = pages.drop("words").join(sums, "row", "left").select("id", "side", "label", score.alias("score"))
+    scored = materialize(scored.withColumn("prediction", (F.col("score") > 0).cast("double")))
+    scored.filter("side = 'test'").drop("side").write.mode("overwrite").parquet(f"{out_dir}/predicted")
+    areas = metrics.curve_areas(scored, "score", by=["side"])
+    return metrics.accuracy(scored, by=["side"]).join(areas, "side").select("side", "rows", "accuracy", "pr_area", "roc_area")

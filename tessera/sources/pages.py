@@ -7,6 +7,8 @@ Parsing removes all double quotes, keeps the category as is, turns '?' into
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,15 @@ def _annotated(raw: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(parsed, quarantined): parsed has id, category, features, label."""
+def parse_pages(raw: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """(parsed, quarantined): parsed has id, category, features, label, and the raw columns to ``keep``."""
     a = _annotated(raw)
     parsed = a.filter(F.col("_reason").isNull()).select(
         F.col("_id").cast("long").alias("id"),
         F.col("_category").alias("category"),
         F.col("_features").alias("features"),
         F.col("_label").cast("double").alias("label"),
+        *keep,
     )
     quarantined = a.filter(F.col("_reason").isNotNull()).select(*raw.columns, F.col("_reason").alias("reason"))
     return parsed, quarantined
