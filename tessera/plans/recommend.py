@@ -36,8 +36,12 @@ def als_factor_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     f = factors(spark, data_dir, seed=seed)
     fz.side(f, "user").write.mode("overwrite").parquet(f"{out_dir}/user_factors")
     fz.side(f, "item").write.mode("overwrite").parquet(f"{out_dir}/item_factors")
-    users = spark.read.parquet(f"{out_dir}/user_factors").select(F.lit("user").alias("side"), "id", "features")
-    items = spark.read.parquet(f"{out_dir}/item_factors").select(F.lit("item").alias("side"), "id", "features")
+    return written_factors(spark, out_dir)
+
+
+def written_factors(spark: SparkSession, path: str) -> DataFrame:
+    """The factor tables that ``als_factor_tables`` wrote to a folder."""
+    users, items = (spark.read.parquet(f"{path}/{side}_factors").select(F.lit(side).alias("side"), "id", "features") for side in ("user", "item"))
     return users.unionByName(items)
 
 
@@ -114,18 +118,19 @@ def similar_items_report(spark: SparkSession, data_dir: str, item: int = 50, k:
     return top.join(title_dictionary(spark, data_dir), "item_id", "left").select(F.col("rank").cast("int"), "item_id", "title", "similarity")
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Top-k films by predicted rating for every user with factors."""
-    f = factors(spark, data_dir)
+def recommend_all_users(spark: SparkSession, data_dir: str, k: int = 10, factors_dir: str | None = None) -> DataFrame:
+    """Top-k films by predicted rating for every user with factors, read from ``factors_dir`` or else fitted."""
+    f = written_factors(spark, factors_dir) if factors_dir else factors(spark, data_dir)
     top = similarity.top_k_products(fz.side(f, "user"), fz.side(f, "item"), k)
     return top.select(F.col("probe_id").alias("user_id"), "rank", F.col("cand_id").alias("item_id"), F.col("score"))
 
 
-def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted ratings for (user, film) pairs whose rating arrived empty."""
+def predict_missing_ratings(spark: SparkSession, data_dir: str, factors_dir: str | None = None) -> DataFrame:
+    """Predicted ratings for (user, film) pairs whose rating arrived empty, by factors from ``factors_dir`` or else fitted."""
+    f = written_factors(spark, factors_dir) if factors_dir else factors(spark, data_dir)
     raw = read_table(spark, data_dir, "film_ratings")
     pairs = raw.filter(F.col("rating").isNull()).select("user_id", "item_id").distinct()
-    return fz.predict_pairs(factors(spark, data_dir), pairs).select("user_id", "item_id", "predicted")
+    return fz.predict_pairs(f, pairs).select("user_id", "item_id", "predicted")
 
 
 def user_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -142,12 +147,13 @@ def user_top_rated(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     )
 
 
-def approx_similar_items_all(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def approx_similar_items_all(spark: SparkSession, data_dir: str, k: int = 10, factors_dir: str | None = None) -> DataFrame:
     """Up to k most similar other films for every film with a nonzero factor vector.
 
     Computed exactly with the block top-k operator, which meets any recall bound.
+    Vectors are read from ``factors_dir`` or else fitted.
     """
-    items = fz.side(factors(spark, data_dir), "item")
+    items = fz.side(written_factors(spark, factors_dir) if factors_dir else factors(spark, data_dir), "item")
     nonzero = items.filter(F.exists("features", lambda x: x != 0.0))
     top = similarity.top_k_neighbours(nonzero, nonzero, k, "cosine", exclude_self=True)
     return top.select(F.col("probe_id").alias("item_id"), "rank", F.col("cand_id").alias("neighbor_id"), F.col("score").alias("similarity"))
@@ -250,11 +256,11 @@ def _fit_and_score(base: DataFrame, test: DataFrame, reg: float, seed: int = SEE
 
 def als_kfold_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on four folds, test on the fifth: training and held-out RMSE per fold."""
-    sets = reuse(spark, ("fold_sets", data_dir), lambda: fold_sets(spark, data_dir))
+    folds = rating_folds(spark, data_dir)
     out = None
     for f in range(1, FOLDS + 1):
-        base = sets.filter((F.col("fold") == f) & (F.col("split") == "base")).select("user_id", "item_id", "rating")
-        test = sets.filter((F.col("fold") == f) & (F.col("split") == "test")).select("user_id", "item_id", "rating")
+        base = folds.filter(F.col("fold") != f).select("user_id", "item_id", "rating")
+        test = folds.filter(F.col("fold") == f).select("user_id", "item_id", "rating")
         scored_base, scored_test = _fit_and_score(base, test, 0.01)
         tr = metrics.regression_error(scored_base, "predicted", "rating")
         te = metrics.regression_error(scored_test, "predicted", "rating")

@@ -2,6 +2,8 @@
 
 import os
 
+import duckdb
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from compare import assert_same_rows, duck_rows
@@ -65,6 +67,12 @@ def test_item_stats_survive_stop_and_redelivery(spark, data_root, scratch):
     again = os.path.join(source, "part-900.parquet")
     os.link(names[1], again)
     rating_stream.update_item_stats(spark, source, out, max_files_per_trigger=2)
+    # After every batch, ratings and raters come from the same deliveries.
+    for batch, files in ((0, 1), (1, 2), (2, 3)):
+        seen = pa.concat_tables([pq.read_table(n) for n in names[:files]])
+        users = duckdb.sql("SELECT item_id, count(DISTINCT (rating, user_id, rated_ts)), count(DISTINCT user_id) FROM seen WHERE rating BETWEEN 1 AND 5 GROUP BY item_id").fetchall()
+        got = rating_stream.read_item_stats(spark, out, batch).select("item_id", "ratings", "users").collect()
+        assert sorted(map(tuple, got)) == sorted(users)
     _, expected = duck_rows(SQL["item_rating_stats_stream"], os.path.join(data_root, "sf0.01"))
     assert_same_rows([tuple(r) for r in rating_stream.read_item_stats(spark, out).collect()], expected)
 
