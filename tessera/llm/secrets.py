@@ -39,6 +39,9 @@ _CUT = r"""(?=["'])|(?<=[=:(){}\[\]<>,;@&?])(?=[^=>])"""
 #: A credential name with its sign, and the user name of a URL with its colon.
 _NAME = rf"""(?i)(?!authors?\b)(?:{CREDENTIAL_WORDS})[\w.-]{{0,40}}["'\]]*\s*(?:=>|[:=]+)"""
 _USER = r"//[^/:@\s]{0,100}:"
+#: How far a value can reach after a credential name, and a password after a user name.
+_NAMED_VALUE = r"""^(?:"[^"]*"?|'[^']*'?|[^"',;&]+)"""
+_PASSWORD = r"""^([^/\s"']+)@"""
 
 _FEATURES = ("length", "digits", "uppers", "changes", "symbols", "covered", "test_path", "credential", "harmless", "assigned", "quoted")
 
@@ -60,17 +63,21 @@ def candidates(docs: DataFrame, *, id_col: str, text_col: str, path_col: str) ->
 
     def value_at(part: Column, j: Column) -> Column:
         own = F.array_join(F.slice("parts", F.greatest(j - 3, F.lit(1)), F.least(j, F.lit(4))), "")
-        return F.struct(F.when(j == 0, F.col("near")).otherwise(F.concat("near", F.lit(" "), own)).alias("before"), part.alias("part"), F.array_join(F.slice("parts", j + 1, F.lit(20)), "").alias("rest"))
+        before = F.when(j == 0, F.col("near")).otherwise(F.concat("near", F.lit(" "), own))
+        # A value can span any number of parts.  Only what belongs to it is kept, so rows together are no longer than the text.
+        following = F.array_join(F.slice("parts", j + 1, F.size("parts")), "")
+        rest = F.when(before.rlike(f"{_NAME}$"), F.regexp_extract(following, _NAMED_VALUE, 0)).when(before.rlike(f"{_USER}$"), F.regexp_extract(following, _PASSWORD, 0))
+        return F.struct(before.alias("before"), part.alias("part"), (j + 1 == F.size("parts")).alias("last"), rest.alias("rest"))
 
     found = words.select("id", "path", F.explode(F.array_compact(F.transform("words", around))).alias("c")).select("id", "path", "c.*")
-    found = found.select("id", "path", "word", "after", F.explode(F.transform("parts", value_at)).alias("v")).select("id", "path", "word", "v.before", "after", "v.part", "v.rest")
+    found = found.select("id", "path", "word", "after", F.explode(F.transform("parts", value_at)).alias("v")).select("id", "path", "word", "v.before", "after", "v.part", "v.last", "v.rest")
     plain = F.regexp_replace("part", _EDGES, "")
     plain = F.when(plain.rlike(rf"^[A-Za-z0-9+/_.=-]{{{MIN_LENGTH},}}$") & plain.rlike("[0-9]"), plain)
     quoted = F.regexp_extract("rest", r"""^(["'])(.*?)(?:\1|$)""", 2)
     bare = F.regexp_replace(F.regexp_extract("rest", r"""^[^"',;&]+""", 0), r"[)}\]>.]+$", "")
     long_enough = lambda value: F.when((F.length(value) >= MIN_NAMED_LENGTH) & ~value.rlike("(?i)^(bearer|basic|digest)$"), value)
-    named = F.coalesce(long_enough(quoted), F.when(F.length("part") == F.length("rest"), plain), long_enough(bare))
-    password = F.regexp_extract("rest", r"""^([^/\s"']+)@""", 1)
+    named = F.coalesce(long_enough(quoted), F.when(F.col("last"), plain), long_enough(bare))
+    password = F.regexp_extract("rest", _PASSWORD, 1)
     value = F.when(F.col("before").rlike(f"{_NAME}$"), named).when(F.col("before").rlike(f"{_USER}$") & (password != ""), password).otherwise(plain)
     return found.select("id", "path", "word", "before", "after", F.col("part").alias("raw"), value.alias("value")).filter("value is not null")
 

@@ -282,6 +282,8 @@ def test_secrets_inside_words(spark):
         "password: correct!horse": [("password:", "correct!horse")],
         f"http://host.example/?token={key}&page=2": [("token=", key)],
         f"token = {key}.": [("token =", key)],
+        f'{{"secret":"{"a=b:(c)," * 50}","id":7}}': [('"secret":', "a=b:(c)," * 50)],
+        f"https://bob:{'x=1;' * 30}@host.example/": [("//bob:", "x=1;" * 30)],
         "author: somebody http://host.example:8080/ at 10:30": [],
     }
     found = secrets.candidates(table(spark, list(cases)), id_col="doc_id", text_col="text", path_col="source").collect()
