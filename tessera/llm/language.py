@@ -24,6 +24,8 @@ DIMENSIONS = 4096
 CENTROIDS = 4
 #: Labelled texts per language that the model is fitted on.
 SAMPLE = 400
+#: Groups of input partitions that choose texts before one task per language does.
+PARTS = 256
 UNKNOWN = "und"
 
 _SPACED = bytes(32 if c < 65 or 91 <= c < 97 or 123 <= c < 128 else c for c in range(256))
@@ -85,26 +87,31 @@ def fit_language_model(labelled: DataFrame, *, id_col: str = "doc_id", text_col:
     """Fit on up to ``sample`` whole texts of each language, chosen by a hash of the id.
 
     Rows without text or language are left out.  Each language is clustered in a task of its own.
+    The model is the same however the rows are partitioned.
     """
     ship_package(labelled.sparkSession)
     known = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna(subset=["text", "lang"])
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    picked = known.select("id", "lang").withColumn("place", place).filter(F.col("place") <= sample).select("id", "lang").distinct()
-    texts = known.join(picked, ["id", "lang"], "left_semi")
+    picked = known.select("id", "lang", (F.spark_partition_id() % PARTS).alias("part"))
+    # First rows of parts, then of those: no task gets rows from every partition of a large corpus.
+    for keys in (["lang", "part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.xxhash64("id"), "id"))
+        picked = picked.withColumn("place", place).filter(F.col("place") <= sample).drop("place")
+    texts = known.join(picked.select("id", "lang").distinct(), ["id", "lang"], "left_semi")
 
     def counts(rows: pa.Array) -> pa.Array:
         return pa.array([np.log1p(term_counts(t.decode())).astype(np.float32) for t in utf8(rows)], pa.list_(pa.float32()))
 
-    vectors = texts.select("lang", F.arrow_udf(counts, "array<float>")("text").alias("tf"))
+    vectors = texts.select("lang", F.xxhash64("id", "text").alias("order"), F.arrow_udf(counts, "array<float>")("text").alias("tf"))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
-        tf = np.stack(group["tf"].to_numpy())
+        # Clusters depend on the first row, and rows arrive in any order.
+        tf = np.stack(group.sort_values("order")["tf"].to_numpy())
         # Inverse document frequencies need all languages; each task returns its part of them.
         centres, nearest = _cluster(_unit(tf), centroids)
         rows = [tf[nearest == i] for i in range(len(centres)) if (nearest == i).any()]
         return pd.DataFrame({"lang": group["lang"].iloc[0], "n": [len(r) for r in rows], "df": [(r > 0).sum(axis=0).astype(np.float32) for r in rows], "mean": [r.mean(axis=0) for r in rows], "spread": [np.quantile(_unit(r) @ _unit(r.mean(axis=0)), 0.005) for r in rows]})
 
-    parts = vectors.groupBy("lang").applyInPandas(fit, "lang string, n long, df array<float>, mean array<float>, spread double").orderBy("lang", "n").collect()
+    parts = vectors.groupBy("lang").applyInPandas(fit, "lang string, n long, df array<float>, mean array<float>, spread double").orderBy("lang", "n", "spread").collect()
     if not parts:
         return LanguageModel(np.ones(DIMENSIONS), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0))
     total = sum(p.n for p in parts)

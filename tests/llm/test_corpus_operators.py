@@ -184,6 +184,13 @@ def test_language_of_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values()) and got[3].rejected
 
 
+def test_language_model_does_not_depend_on_partitions(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    one, many = (language.fit_language_model(docs.repartition(n), sample=5) for n in (1, 12))
+    assert one.langs == many.langs and len(one.langs) > 1
+    assert np.array_equal(one.centroids, many.centroids) and np.array_equal(one.limit, many.limit)
+
+
 @pytest.fixture(scope="module")
 def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
