@@ -24,6 +24,31 @@ def test_als_recovers_planted_low_rank_matrix(spark):
     assert err["rmse"] < 0.1
 
 
+def _ridge(x, y, reg):
+    return np.linalg.solve(x.T @ x + reg * len(y) * np.eye(x.shape[1]), x.T @ y)
+
+
+def test_als_is_the_plain_method_on_any_partitioning(spark):
+    rng = np.random.default_rng(8)
+    full = np.where(rng.random((90, 200)) < np.linspace(0.9, 0.05, 200), rng.integers(1, 6, (90, 200)), 0)
+    rows = [(u, i, float(full[u, i])) for u, i in zip(*(x.tolist() for x in full.nonzero()))]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    order = sorted(np.flatnonzero(full.any(axis=0)), key=lambda i: (-np.count_nonzero(full[:, i]), i))
+    items = np.random.default_rng(3).normal(size=(len(order), 4))
+    items, seen = items / np.linalg.norm(items, axis=1, keepdims=True), full[:, order]
+    for _ in range(3):
+        users = np.array([_ridge(items[r > 0], r[r > 0], 0.1) for r in seen])
+        items = np.array([_ridge(users[r > 0], r[r > 0], 0.1) for r in seen.T])
+    default = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("2", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = {r["id"]: r["features"] for r in fz.fit_factor_table(df, rank=4, iterations=3, reg=0.1, seed=3).filter("side = 'item'").collect()}
+            assert np.allclose([found[i] for i in order], items, atol=1e-3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", default)
+
+
 def test_factor_tables_cover_rated_ids_once(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     f = recommend.factors(spark, data_dir)
