@@ -1,7 +1,9 @@
 """Vectors that tasks read from the shared folder in place of a join."""
 
 import numpy as np
+import pytest
 
+from tessera.operators import factorization as fz
 from tessera.operators import similarity
 
 
@@ -11,6 +13,16 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[-1]
 
 
+def test_users_are_folded_in_without_a_join(spark, capsys):
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 2.0])], "item_id long, features array<double>")
+    rated = spark.createDataFrame([(5, 1, 4.0), (5, 2, 3.0), (5, 3, 1.0), (6, 3, 2.0), (5, None, 2.0)], "user_id long, item_id long, rating double")
+    found = fz.fold_in_users(rated, items, 0.1)
+    x = np.array([[1.0, 0.0], [1.0, 2.0]])
+    (row,) = found.collect()
+    assert row["user_id"] == 5 and row["features"] == pytest.approx(np.linalg.solve(x.T @ x + 0.2 * np.eye(2), x.T @ [4.0, 3.0]))
+    assert "Join" not in _plan(found, capsys)
+
+
 def test_neighbours_are_found_without_copies_of_vectors(spark, capsys):
     x = np.random.default_rng(2).normal(size=(3000, 3))
     table = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "id long, features array<double>")
