@@ -200,11 +200,17 @@ def write_rating_files(sets: DataFrame, key: str, path: str) -> None:
 
 
 def rating_kfold_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Five contiguous folds of current ratings; writes base and test files per fold."""
+    """Five contiguous folds of current ratings; writes base and test files per fold.
+
+    Files are laid out as by ``write_rating_files``, but ratings are put in order once for all folds.
+    """
     out_dir = out_dir or job_dir(spark, "rating_kfold_files")
-    sets = fold_sets(spark, data_dir)
-    write_rating_files(sets, "fold", out_dir)
-    return sets
+    ordered = materialize(rating_folds(spark, data_dir).repartitionByRange("user_id", "item_id"))
+    for fold in range(1, FOLDS + 1):
+        split = F.when(F.col("fold") == fold, "test").otherwise("base").alias("split")
+        rows = ordered.select(split, "user_id", "item_id", "rating", "rated_ts").sortWithinPartitions("split", "user_id", "item_id")
+        rows.write.mode("overwrite").partitionBy("split").option("sep", "\t").csv(f"{out_dir}/fold={fold}")
+    return fold_sets(spark, data_dir)
 
 
 def user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
