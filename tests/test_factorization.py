@@ -3,10 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import clustering, metrics
+from tessera.operators import alternating, clustering, metrics
 from tessera.operators import factorization as fz
 from tessera.plans import clusters, recommend
 
@@ -49,6 +50,20 @@ def test_als_is_the_plain_method_on_any_partitioning(spark):
         spark.conf.set("spark.sql.shuffle.partitions", default)
 
 
+def test_ratings_of_heavy_users_are_kept_twice_and_give_the_same_factors(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    rows = [(u, i, float(rng.integers(1, 6))) for u in range(60) for i in range(300) if rng.random() < (0.5 if u < 40 else 0.02)]
+    df = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    fit = lambda: {(r["side"], r["id"]): r["features"] for r in fz.fit_factor_table(df, rank=4, iterations=3, reg=0.1).collect()}
+    copied = fit()
+    monkeypatch.setattr(alternating, "SMALL_ROWS", 0)
+    packed = [pa.ipc.open_stream(r["users"]).read_all() for r in fz.deal_ratings(df).users.collect()]
+    kept = [u for t in packed for u, films in zip(t["user"].to_pylist(), t["films"].to_pylist()) for _ in films]
+    assert sum(u < 40 for u in kept) == 2 * sum(u < 40 for u, _, _ in rows)
+    found = fit()
+    assert found.keys() == copied.keys() and all(np.allclose(found[k], copied[k], atol=1e-3) for k in copied)
+
+
 def test_factor_tables_cover_rated_ids_once(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     f = recommend.factors(spark, data_dir)
