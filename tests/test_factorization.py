@@ -122,3 +122,10 @@ def test_kfold_rmse_laws(spark, data_root):
     assert len(rows) == 5
     for r in rows:
         assert r["train_rows"] + r["test_rows"] == n and r["scored_rows"] <= r["test_rows"]
+
+
+def test_nearest_centres_by_product_are_those_by_difference():
+    rng = np.random.default_rng(2)
+    for rows, centres in ((rng.normal(size=(500, 6)) + 1e5, rng.normal(size=(9, 6)) + 1e5), (rng.integers(0, 3, (500, 4)).astype(float), np.tile(np.eye(4), (2, 1)))):
+        found = clustering._nearest(rows, (rows**2).sum(axis=1), centres)
+        assert (found == ((rows[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)).all()
