@@ -314,3 +314,22 @@ def test_page_parse_quarantines_bad_records(spark):
     assert out[4]["features"][1] == pytest.approx(0.0025)
     reasons = sorted(r["reason"] for r in quarantined.collect())
     assert reasons[0] == "bad_label" and reasons[1].startswith("bad_number:") and PAGE_FEATURES[2] in reasons[1]
+
+
+@pytest.mark.parametrize("most", [0, 3, 5])
+def test_held_out_rows_are_told_apart_without_a_join(spark, most):
+    rows = [(u, i, (7 * u + 3 * i) % 5, i + 1) for u in range(4) for i in range(6)]
+    placed = spark.createDataFrame([*rows, (4, None, 0, 2)], "user_id long, item_id long, ts long, place long")
+    order = ["ts", "user_id", "item_id"]
+    test, chosen = splits.holdout_per_user(placed, ["user_id", "item_id"], order, 2, 4, most)
+    candidates = sorted((t, u, -1 if i is None else i) for u, i, t, p in [*rows, (4, None, 0, 2)] if 2 <= p <= 4)
+    expected = {(u, i): n for n, (_, u, i) in enumerate(candidates[: most or None], 1) if i >= 0}
+    assert {(r["user_id"], r["item_id"]): r["position"] for r in test.collect()} == expected
+    assert {(r["user_id"], r["item_id"]) for r in placed.filter(chosen).collect()} == set(expected)
+
+
+def test_first_rows_hold_the_smallest(spark):
+    df = spark.range(20_000).select((F.col("id") * 7919 % 20_000).alias("ts"))
+    some = splits._first_rows(df, "ts", 50)
+    found = sorted(r["ts"] for r in some.collect())
+    assert found[:50] == list(range(50)) and len(found) < 1000
