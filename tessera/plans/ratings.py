@@ -11,6 +11,9 @@ from tessera.sources import ratings as rt
 from tessera.sources.tables import read_table
 from tessera.streaming.common import latest_batch_folder, path_exists
 
+#: Ratings whose sums by user and genre one task holds.
+RATINGS_PER_TASK = 250_000
+
 
 def _merge_into(table_dir: str, rows: DataFrame, reduce) -> DataFrame:
     """Merge rows into the newest version of a table and write the result as its next version.
@@ -129,10 +132,13 @@ def item_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_taste_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, raters and mean rating of each genre by viewers of each occupation.
 
-    Ratings are first summed for each user and genre, so that users are counted without a distinct.
+    Ratings are first summed for each user and genre, so that users are counted without a distinct.  Users are dealt to
+    tasks by the number of ratings, so that the sums that a task holds don't grow with the table.
     """
+    current = current_ratings(spark, data_dir).select("user_id", "item_id", "rating")
+    tasks = current.count() // RATINGS_PER_TASK + 1
     genres = item_genres(spark, data_dir).select("item_id", F.explode("genres").alias("genre"))
-    rated = current_ratings(spark, data_dir).join(genres, "item_id")
+    rated = current.join(genres.hint("shuffle_hash"), "item_id").select("user_id", "genre", "rating").repartition(tasks, "user_id")
     by_user = rated.groupBy("user_id", "genre").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     viewers = read_table(spark, data_dir, "film_viewers").select("user_id", F.lower(F.trim("occupation")).alias("occupation"))
     sums = by_user.join(viewers, "user_id").groupBy("occupation", "genre")

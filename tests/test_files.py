@@ -90,3 +90,13 @@ def test_odd_lines(spark, scratch):
 def test_genres_without_listing_are_absent(spark, data_root):
     rows = ratings.genre_taste_by_occupation(spark, os.path.join(data_root, "odd")).collect()
     assert all(r["users"] <= r["ratings"] and 1 <= r["mean_rating"] <= 5 for r in rows)
+
+
+def test_genre_sums_of_a_task_do_not_grow(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "odd")
+    before = ratings.genre_taste_by_occupation(spark, data_dir)
+    monkeypatch.setattr(ratings, "RATINGS_PER_TASK", 100)
+    dealt = ratings.genre_taste_by_occupation(spark, data_dir)
+    tasks = ratings.current_ratings(spark, data_dir).count() // 100 + 1
+    assert "hashpartitioning(user_id#" in (plan := dealt._jdf.queryExecution().toString()) and f", {tasks})" in plan
+    assert sorted(map(str, before.collect())) == sorted(map(str, dealt.collect()))
