@@ -26,12 +26,15 @@ def write_lines(df: DataFrame, sep: str, path: str) -> None:
     df.select(F.concat_ws(sep, *fields).alias("value")).write.text(path, lineSep="\n")
 
 
-def _lines(spark: SparkSession, path: str, partitions: str = "") -> DataFrame:
-    """Lines that are not blank, with their file and a value ``at`` that orders them by file name and place."""
-    lines = spark.read.schema(f"value string{partitions}").text(path, lineSep="\n")
+def _clean(line: str) -> Column:
+    return F.rtrim(F.make_valid_utf8(line), F.lit("\r"))
+
+
+def _lines(spark: SparkSession, path: str, ordered: bool = False) -> DataFrame:
+    """Lines that are not blank, with their file; if ``ordered``, also with a value ``at`` that orders them by file name and place."""
+    lines = spark.read.schema("value string").text(path, lineSep="\n")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    text = F.rtrim(F.make_valid_utf8("value"), F.lit("\r"))
-    return lines.withColumns({"at": place, "file": F.col("_metadata.file_path"), "value": text}).filter(F.trim("value") != "")
+    return lines.withColumns(({"at": place} if ordered else {}) | {"file": F.col("_metadata.file_path"), "value": _clean("value")}).filter(F.trim("value") != "")
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +42,7 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
     Fields are id, title, release date, video release date and URL, then one flag for each genre.
     """
-    fields = _lines(spark, path).select("at", F.split("value", r"\|", -1).alias("f")).filter(F.size("f") > 1)
+    fields = _lines(spark, path, ordered=True).select("at", F.split("value", r"\|", -1).alias("f")).filter(F.size("f") > 1)
     flags = F.slice("f", F.lit(6), F.greatest(F.size("f") - 5, F.lit(0)))
     last = F.max(F.struct("at", F.get("f", F.lit(1)).alias("title"), flags.alias("genre_flags"))).alias("last")
     return fields.groupBy(F.get("f", F.lit(0)).cast("long").alias("item_id")).agg(last).select("item_id", "last.title", "last.genre_flags")
@@ -57,11 +60,15 @@ def read_rating_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 
     A line holds user, film and rating; later fields are ignored.
     """
+    lines = spark.read.schema("value string, fold int, split string").text(path, lineSep="\n")
     f = F.split("value", "\t", -1)
+    # A carriage return at the end of a number doesn't matter to its cast.
     numbers = {name: F.get(f, F.lit(i)).try_cast(kind) for i, (name, kind) in enumerate({"user_id": "long", "item_id": "long", "rating": "double"}.items())}
-    rows = _lines(spark, path, ", fold int, split string").withColumns(numbers)
-    whole = F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull()
-    return rows.filter(whole).select("fold", "split", *numbers), rows.filter(~whole).select("file", "value")
+    whole = F.lit(True)
+    for number in numbers.values():
+        whole &= number.isNotNull()
+    broken = lines.filter(~whole).select(F.col("_metadata.file_path").alias("file"), _clean("value").alias("value"))
+    return lines.filter(whole).select("fold", "split", *[n.alias(name) for name, n in numbers.items()]), broken.filter(F.trim("value") != "")
 
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType, sep: str) -> tuple[DataFrame, DataFrame]:

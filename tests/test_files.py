@@ -100,3 +100,12 @@ def test_genre_sums_of_a_task_do_not_grow(spark, data_root, monkeypatch):
     tasks = ratings.current_ratings(spark, data_dir).count() // 100 + 1
     assert "hashpartitioning(user_id#" in (plan := dealt._jdf.queryExecution().toString()) and f", {tasks})" in plan
     assert sorted(map(str, before.collect())) == sorted(map(str, dealt.collect()))
+
+
+def test_rating_lines_are_not_numbered(spark, tmp_path):
+    os.makedirs(tmp_path / "folds/fold=1/split=base")
+    (tmp_path / "folds/fold=1/split=base/a.csv").write_bytes(b"1\t2\t3.0\r\n\r\n4\t5\r\n6\t7\t4\t9\n \n")
+    good, broken = text.read_rating_files(spark, f"{tmp_path}/folds")
+    assert sorted(map(tuple, good.collect())) == [(1, "base", 1, 2, 3.0), (1, "base", 6, 7, 4.0)]
+    assert [r["value"] for r in broken.collect()] == ["4\t5"]
+    assert "monotonically_increasing_id" not in good._jdf.queryExecution().toString()
