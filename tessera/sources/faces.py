@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from tessera.session import ship_package
 
 SIDE = 50
+#: Images whose pixel vectors a task holds at a time.
+TURNED = 500
 
 
 def valid_photo() -> F.Column:
@@ -66,7 +68,8 @@ def gray_resized(data: bytes, height: int, width: int, channels: int, side: int
 
 def _to_pixels(side: int):
     def run(batches):
-        for b in batches:
+        # Vectors take far more room than small images, so only some rows are turned at a time.
+        for b in (b.slice(low, TURNED) for b in batches for low in range(0, max(1, b.num_rows), TURNED)):
             img = b.column("image")
             data = img.field("data").to_pylist()
             h = img.field("height").to_pylist()

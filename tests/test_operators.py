@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -333,3 +334,12 @@ def test_first_rows_hold_the_smallest(spark):
     some = splits._first_rows(df, "ts", 50)
     found = sorted(r["ts"] for r in some.collect())
     assert found[:50] == list(range(50)) and len(found) < 1000
+
+
+def test_pixel_vectors_are_made_some_rows_at_a_time():
+    image = {"data": bytes([7]), "height": 1, "width": 1, "nChannels": 1}
+    batch = pa.RecordBatch.from_pylist([{"photo_id": i, "image": image} for i in range(1200)])
+    made = list(faces._to_pixels(2)([batch]))
+    assert [b.num_rows for b in made] == [500, 500, 200]
+    assert [i for b in made for i in b.column("photo_id").to_pylist()] == list(range(1200))
+    assert made[2].column("features").to_pylist()[-1] == [7.0] * 4
