@@ -13,6 +13,7 @@ is never formed.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ from tessera.session import ship_package
 #: Partitions whose factors one task merges.
 MERGED = 8
 RANK_TOLERANCE = 1e-9
+#: Rows that a task turns into a matrix at a time.
+HELD_ROWS = 500
 
 
 def mean_vector(df: DataFrame, features: str = "features") -> tuple[int, np.ndarray]:
@@ -38,6 +41,13 @@ def mean_vector(df: DataFrame, features: str = "features") -> tuple[int, np.ndar
     return int(row["count"]), row["mean"].toArray()
 
 
+def _some_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most HELD_ROWS, as work on a batch takes several times its room."""
+    for b in batches:
+        for low in range(0, b.num_rows, HELD_ROWS):
+            yield b.slice(low, HELD_ROWS)
+
+
 def _matrix(batch: pa.RecordBatch, col: str, width: int) -> np.ndarray:
     arr = batch.column(col)
     return arr.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
@@ -74,20 +84,17 @@ def _factor(features: str, mean: np.ndarray):
     d = len(mean)
 
     def run(batches):
-        held, rows = [], 0
-
-        def reduced() -> np.ndarray:
-            return np.linalg.qr(np.concatenate(held), mode="r")
-
-        for b in batches:
-            if b.num_rows:
-                held.append(_matrix(b, features, d) - mean)
-                rows += b.num_rows
+        held, rows = np.empty((2 * d + HELD_ROWS, d)), 0
+        for b in _some_rows(batches):
+            held[rows : rows + b.num_rows] = _matrix(b, features, d)
+            held[rows : rows + b.num_rows] -= mean
+            rows += b.num_rows
             if rows > 2 * d:
-                held = [reduced()]
-                rows = len(held[0])
+                reduced = np.linalg.qr(held[:rows], mode="r")
+                rows = len(reduced)
+                held[:rows] = reduced
         if rows:
-            yield _emit_rows(reduced())
+            yield _emit_rows(np.linalg.qr(held[:rows], mode="r"))
 
     return run
 
@@ -161,10 +168,9 @@ def covariance_components(df: DataFrame, k: int = 10, features: str = "features"
 
     def partial(batches):
         total = np.zeros((d, d))
-        for b in batches:
-            if b.num_rows:
-                x = _matrix(b, features, d) - mean
-                total += x.T @ x
+        for b in _some_rows(batches):
+            x = _matrix(b, features, d) - mean
+            total += x.T @ x
         yield _emit_rows(total)
 
     values, vectors = np.linalg.eigh(_summed_rows(df.select(features), partial, d) / n)
@@ -242,9 +248,7 @@ def project(df: DataFrame, mean: np.ndarray, components: np.ndarray, scale: np.n
     s = None if scale is None else np.asarray(scale, dtype=float).copy()
 
     def run(batches):
-        for b in batches:
-            if b.num_rows == 0:
-                continue
+        for b in _some_rows(batches):
             x = _matrix(b, features, d) - mu
             p = x @ v
             if s is not None:
@@ -264,8 +268,8 @@ def rebuilding_error(df: DataFrame, mean: np.ndarray, components: np.ndarray, fe
     kept = [f for f in df.schema.fields if f.name != features]
 
     def run(batches):
-        for b in batches:
-            x = _matrix(b, features, len(mean)) - mean if b.num_rows else np.zeros((0, len(mean)))
+        for b in _some_rows(batches):
+            x = _matrix(b, features, len(mean)) - mean
             left = x - (x @ components) @ components.T if components.size else x
             error = np.sqrt((left**2).sum(axis=1) / max(1, len(mean)))
             yield pa.RecordBatch.from_arrays([*(b.column(f.name) for f in kept), pa.array(error)], [*(f.name for f in kept), "error"])

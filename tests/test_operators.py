@@ -343,3 +343,12 @@ def test_pixel_vectors_are_made_some_rows_at_a_time():
     assert [b.num_rows for b in made] == [500, 500, 200]
     assert [i for b in made for i in b.column("photo_id").to_pylist()] == list(range(1200))
     assert made[2].column("features").to_pylist()[-1] == [7.0] * 4
+
+
+def test_triangular_factor_of_more_rows_than_are_held():
+    x = np.random.default_rng(0).normal(size=(1300, 3))
+    batch = pa.RecordBatch.from_arrays([pa.array(x.tolist())], ["features"])
+    (made,) = decompose._factor("features", x.mean(axis=0))([batch])
+    r = np.array(made.column("v").to_pylist())
+    centred = x - x.mean(axis=0)
+    assert r.shape == (3, 3) and np.allclose(r.T @ r, centred.T @ centred)
